@@ -1,0 +1,28 @@
+"""Join helpers with an explicit, checked broadcast.
+
+A broadcast hint makes Spark ship the hinted side to every executor, so it
+must only be given to data of a known, small size. :func:`small_side`
+counts the side first (cheap for dimension tables) and returns it hinted
+only when it is within the limit; beyond it the join falls back to a
+shuffle join that adaptive execution can still re-plan at run time.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows shipped to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def lookup(left: DataFrame, right: DataFrame, on, how: str = "left",
+           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join a fact to a lookup table, broadcasting the lookup when it is small."""
+    return left.join(small_side(right, max_rows), on, how)
