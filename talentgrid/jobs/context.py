@@ -85,7 +85,9 @@ class Inputs:
 
     @cached_property
     def zone_year_metrics(self) -> DataFrame:
-        return demand_plans.zone_year_metrics(self.demand, self.resolution, self.zone_population)
+        """Zone-year metrics, materialised: small, and read by the map jobs twice."""
+        return materialize(demand_plans.zone_year_metrics(self.demand, self.resolution,
+                                                          self.zone_population))
 
     @cached_property
     def completions(self) -> DataFrame:

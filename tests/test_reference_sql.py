@@ -3,11 +3,11 @@
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
-from talentgrid.jobs import demand, eventlog, supply, zones
+from talentgrid.jobs import demand, eventlog, maps, supply, zones
 from talentgrid.reference_sql import load_reference_sql
 
 SQL = load_reference_sql()
-MODULES = (zones, demand, supply, eventlog)
+MODULES = (zones, demand, supply, eventlog, maps)
 
 
 def job(name):
