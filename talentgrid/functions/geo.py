@@ -1,9 +1,8 @@
 """Geometry as column expressions: Albers inverse projection and segment tests.
 
 The inverse of the ellipsoidal Albers equal-area conic projection follows
-Snyder (1987), *Map Projections: A Working Manual*, chapter 14. Latitude is
-found by the fixed-point iteration given there, unrolled into a fixed
-number of steps so it stays a plain SQL expression.
+Snyder (1987), *Map Projections: A Working Manual*, chapter 14, written as
+built-in column arithmetic so it runs inside generated code.
 """
 
 from __future__ import annotations
@@ -62,27 +61,51 @@ US_ALBERS = Albers()
 
 
 def albers_inverse(df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat",
-                   proj: Albers = US_ALBERS, iterations: int = 8) -> DataFrame:
-    """Add ``lon``/``lat`` degrees for easting ``x`` / northing ``y`` metres."""
+                   proj: Albers = US_ALBERS, refinements: int = 1) -> DataFrame:
+    """Add ``lon``/``lat`` degrees for easting ``x`` / northing ``y`` metres.
+
+    Latitude comes from the authalic latitude by Snyder's series (eq. 3-18,
+    error of order e^8, well below a millimetre), then ``refinements``
+    fixed-point steps of eq. 14-19. Each step is a separate projection that
+    reads the previous latitude once as a column, so expressions stay small.
+    """
     n, c, rho0 = proj.constants
     a, e, e2 = proj.a, proj.e, proj.e2
+    qp = proj._q(math.pi / 2)
     xs = F.col(x) - F.lit(proj.false_easting)
     dy = F.lit(rho0) - (F.col(y) - F.lit(proj.false_northing))
     sign = 1.0 if n > 0 else -1.0
-    rho = F.sqrt(xs * xs + dy * dy)
     theta = F.atan2(F.lit(sign) * xs, F.lit(sign) * dy)
-    q = (F.lit(c) - rho * rho * F.lit(n * n / (a * a))) / F.lit(n)
+    q = (F.lit(c) - (xs * xs + dy * dy) * F.lit(n * n / (a * a))) / F.lit(n)
+    e4, e6 = e2 * e2, e2 * e2 * e2
+    k2 = e2 / 3 + 31 * e4 / 180 + 517 * e6 / 5040
+    k4 = 23 * e4 / 360 + 251 * e6 / 3780
+    k6 = 761 * e6 / 45360
     out = (df.withColumn("_q", q)
            .withColumn(lon, F.lit(proj.lon0) + F.degrees(theta / F.lit(n)))
-           .withColumn("_phi", F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_q") / 2)))))
-    for _ in range(iterations):
-        s = F.sin(F.col("_phi"))
+           .withColumn("_beta", F.asin(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col("_q") / F.lit(qp))))))
+    beta = F.col("_beta")
+    out = out.withColumn("_phi", beta + F.lit(k2) * F.sin(2 * beta) + F.lit(k4) * F.sin(4 * beta)
+                         + F.lit(k6) * F.sin(6 * beta))
+    for _ in range(refinements):
+        phi = F.col("_phi")
+        s = F.sin(phi)
         one_minus = F.lit(1.0) - F.lit(e2) * s * s
-        step = (one_minus * one_minus / (F.lit(2.0) * F.cos(F.col("_phi")))) * (
+        step = (one_minus * one_minus / (F.lit(2.0) * F.cos(phi))) * (
             F.col("_q") / F.lit(1 - e2) - s / one_minus
             + F.lit(1 / (2 * e)) * F.log((F.lit(1.0) - F.lit(e) * s) / (F.lit(1.0) + F.lit(e) * s)))
-        out = out.withColumn("_phi", F.col("_phi") + step)
-    return out.withColumn(lat, F.degrees(F.col("_phi"))).drop("_q", "_phi")
+        out = out.withColumn("_phi", F.when(F.abs(phi) < F.lit(math.pi / 2 - 1e-12), phi + step)
+                             .otherwise(phi))
+    return out.withColumn(lat, F.degrees(F.col("_phi"))).drop("_q", "_beta", "_phi")
+
+
+def albers_forward(lon_deg: float, lat_deg: float, proj: Albers = US_ALBERS) -> tuple[float, float]:
+    """Forward projection of one point (Snyder eqs. 14-1 to 14-4), for checks and tests."""
+    n, c, rho0 = proj.constants
+    phi = math.radians(lat_deg)
+    rho = proj.a * math.sqrt(c - n * proj._q(phi)) / n
+    theta = n * math.radians(lon_deg - proj.lon0)
+    return proj.false_easting + rho * math.sin(theta), proj.false_northing + rho0 - rho * math.cos(theta)
 
 
 def _orient(ax, ay, bx, by, cx, cy) -> Column:

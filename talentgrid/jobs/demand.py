@@ -138,3 +138,13 @@ def zone_drilldown_lookup(spark: SparkSession, root: str, label: str | None = No
 def demand_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count and year range of the demand fact."""
     return profile(Inputs(spark, root).demand, "demand")
+
+
+def industry_indicator_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """One 0/1 column per industry for each listed target occupation."""
+    inputs = Inputs(spark, root)
+    groups = inputs.table("occupation_groups")
+    industries = plans.occupation_industries(inputs.table("occupations"), groups)
+    # The industry list is a small dimension; its names become column names.
+    values = sorted(r["group_name"] for r in groups.select("group_name").distinct().collect())
+    return plans.industry_indicator_pivot(industries, values)

@@ -214,3 +214,32 @@ def top_occupations(demand: DataFrame, label: str | None = None, skip_year: int
         .filter(F.col("rank") <= n)
         .select("cz_label", "rank", "soc_title", "ed_level", "postings", "occupation_total")
     )
+
+
+def snake_name(text: str) -> str:
+    """Lower-case column name with runs of other characters as single underscores."""
+    import re
+
+    return re.sub(r"[^0-9a-z]+", "_", text.lower()).strip("_")
+
+
+def occupation_industries(occupations: DataFrame, groups: DataFrame) -> DataFrame:
+    """(soc, industry) for each listed occupation.
+
+    The occupation list carries no industry column here, so an occupation's
+    industry is its major occupation group (two-digit code).
+    """
+    return (occupations.select("soc").distinct()
+            .withColumn("code", soc_major_group("soc"))
+            .join(F.broadcast(groups), "code", "left")
+            .select("soc", F.col("group_name").alias("industry")))
+
+
+def industry_indicator_pivot(industries: DataFrame, values: list[str], prefix: str = "industry_") -> DataFrame:
+    """One row per occupation with a 0/1 column per industry in ``values``."""
+    pivoted = (industries.filter(F.col("industry").isNotNull())
+               .groupBy("soc").pivot("industry", values).agg(F.lit(1)))
+    everyone = industries.select("soc").distinct()
+    out = everyone.join(pivoted, "soc", "left")
+    return out.select("soc", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("int").alias(prefix + snake_name(v))
+                               for v in values])

@@ -37,31 +37,42 @@ def reproject_boundaries(shapes: DataFrame) -> DataFrame:
         "cz20", "polygon_index", "ring_index", "vertex_index", "lon", "lat")
 
 
+def _pairs(ring: Column) -> Column:
+    """Consecutive vertex pairs (a, b) of a ring, as an array of structs.
+
+    Lambdas below only read their own arguments: an outer array referenced
+    inside a lambda would be re-evaluated for every element.
+    """
+    n = F.size(ring)
+    return F.arrays_zip(F.slice(ring, 1, n - 1).alias("a"), F.slice(ring, 2, n - 1).alias("b"))
+
+
 def _shoelace(ring: Column) -> Column:
     """Signed area of a closed ring (positive when counter-clockwise)."""
-    idx = F.sequence(F.lit(0), F.size(ring) - 2)
-    twice = F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + (
-        ring[i][0] * ring[i + 1][1] - ring[i + 1][0] * ring[i][1]))
+    twice = F.aggregate(_pairs(ring), F.lit(0.0), lambda acc, p: acc + (
+        p["a"][0] * p["b"][1] - p["b"][0] * p["a"][1]))
     return twice / 2
 
 
 def _clean(ring: Column) -> Column:
+    """First two ordinates, consecutive repeats dropped, closed."""
     flat = F.transform(ring, lambda v: F.slice(v, 1, 2))
-    deduped = F.filter(flat, lambda v, i: F.when(i == 0, F.lit(True))
-                       .otherwise(v != F.get(flat, i - 1)))
+    previous = F.concat(F.array(F.lit(None).cast("array<double>")), F.slice(flat, 1, F.size(flat) - 1))
+    kept = F.filter(F.arrays_zip(flat.alias("v"), previous.alias("p")),
+                    lambda z: z["p"].isNull() | (z["v"] != z["p"]))
+    deduped = F.transform(kept, lambda z: z["v"])
     return F.when(F.element_at(deduped, 1) != F.element_at(deduped, -1),
                   F.concat(deduped, F.array(F.element_at(deduped, 1)))).otherwise(deduped)
 
 
 def _edges(cleaned: DataFrame) -> DataFrame:
-    """One row per edge of each cleaned ring: (keys..., i, m, x1, y1, x2, y2)."""
+    """One row per edge of each cleaned ring: (keys..., m, i, x1, y1, x2, y2)."""
     return cleaned.select(
         "cz20", "polygon_index", "ring_index", (F.col("n_vertices") - 1).alias("m"),
-        F.posexplode(F.arrays_zip(F.slice("ring", 1, F.col("n_vertices") - 1),
-                                  F.slice("ring", 2, F.col("n_vertices") - 1))).alias("i", "e")
+        F.posexplode(_pairs(F.col("ring"))).alias("i", "e")
     ).select("cz20", "polygon_index", "ring_index", "m", "i",
-             F.col("e")["0"][0].alias("x1"), F.col("e")["0"][1].alias("y1"),
-             F.col("e")["1"][0].alias("x2"), F.col("e")["1"][1].alias("y2"))
+             F.col("e")["a"][0].alias("x1"), F.col("e")["a"][1].alias("y1"),
+             F.col("e")["b"][0].alias("x2"), F.col("e")["b"][1].alias("y2"))
 
 
 def _crossing_rings(edges: DataFrame) -> DataFrame:
