@@ -95,7 +95,8 @@ class Inputs:
 
     @cached_property
     def canonical_names(self) -> DataFrame:
-        return supply_plans.canonical_institution_names(self.completions)
+        """One name per institution, materialised: sized by institutions, read by several joins."""
+        return materialize(supply_plans.canonical_institution_names(self.completions))
 
     @cached_property
     def supply_rows(self) -> DataFrame:

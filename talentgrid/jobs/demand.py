@@ -21,7 +21,7 @@ def build_demand(spark: SparkSession, root: str) -> DataFrame:
     demand = Inputs(spark, root).demand
     out = run_folder(spark, "demand")
     snapshot = write_snapshot(demand, f"{out}/snapshot")
-    write_partitioned(snapshot, f"{out}/by_zone", "cz_label")
+    write_partitioned(snapshot, f"{out}/by_zone", "cz_label", compression="snappy")
     return snapshot
 
 
@@ -108,7 +108,7 @@ def demand_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 def _published_demand(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     dataset = f"{run_folder(spark, 'demand')}/by_zone"
-    write_partitioned(Inputs(spark, root).demand, dataset, "cz_label")
+    write_partitioned(Inputs(spark, root).demand, dataset, "cz_label", compression="snappy")
     loaded = read_partitioned_dataset(spark, dataset, file_column="filename")
     ordered = loaded.select(*plans.DEMAND_COLUMNS, "filename")
     table = unique_name("demand")

@@ -41,7 +41,7 @@ def build_supply(spark: SparkSession, root: str) -> DataFrame:
     if n_in != n_out:
         raise AssertionError(f"build_supply: {n_out} rows written for {n_in} input rows")
     assert_empty(plans.name_conflicts(snapshot), "build_supply: ids with several names")
-    write_partitioned(snapshot, f"{out}/by_name", "instnm")
+    write_partitioned(snapshot, f"{out}/by_name", "instnm", compression="snappy")
     return snapshot
 
 
@@ -132,6 +132,6 @@ def institution_drilldown_lookup(spark: SparkSession, root: str, name: str | Non
         hit = inputs.canonical_names.filter(F.col("unitid") == first_id).select("instnm").first()
         name = hit[0] if hit else None
     dataset = f"{run_folder(spark, 'supply')}/by_name"
-    write_partitioned(inputs.supply, dataset, "instnm")
+    write_partitioned(inputs.supply, dataset, "instnm", compression="snappy")
     published = read_partition(spark, dataset, inputs.supply.schema, "instnm", name)
     return published.filter(F.col("year") == year).select(*plans.SUPPLY_COLUMNS)

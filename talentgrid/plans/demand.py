@@ -55,25 +55,32 @@ def build_demand(postings: DataFrame, labels: DataFrame, occupations: DataFrame,
                  population: DataFrame) -> DataFrame:
     """Postings per (cz_label, year, soc) with mean county population and occupation attributes.
 
-    ``labels`` is (county, cz_label); ``population`` is (county, year,
-    population). Rows of unknown counties and of counties without a label are
-    dropped. mean_population averages the non-null population of the posting
-    rows (each row weighing once); total_job_postings sums counts, NULL as 0.
+    ``labels`` is (county, cz, cz_label) with one label per zone and one zone
+    per label; ``population`` is (county, year, population). Rows of unknown
+    counties and of counties without a label are dropped. mean_population
+    averages the non-null population of the posting rows (each row weighing
+    once); total_job_postings sums counts, NULL as 0.
+
+    The rollup groups by the integer zone id, which stands one-to-one for
+    the label, so the shuffle carries small fixed-width keys; labels and
+    occupation attributes are attached to the aggregated rows.
     """
     facts = known_county_postings(postings).select(
         "county", "year", F.col("soc_code").alias("soc"), "job_posting_count")
-    county_labels = small_side(labels.select("county", "cz_label"))
+    county_zone = small_side(labels.select("county", "cz"))
     county_pop = small_side(population.select("county", "year", "population"))
     rolled = (
-        facts.join(county_labels, "county", "inner")
+        facts.join(county_zone, "county", "inner")
         .join(county_pop, ["county", "year"], "left")
-        .groupBy("cz_label", "year", "soc")
+        .groupBy("cz", "year", "soc")
         .agg(F.avg("population").alias("mean_population"),
              sum0("job_posting_count").alias("total_job_postings"))
     )
+    zone_label = small_side(labels.select("cz", "cz_label").distinct())
     attrs = small_side(occupation_attributes(occupations))
     return (
-        rolled.join(attrs, "soc", "left")
+        rolled.join(zone_label, "cz", "inner")
+        .join(attrs, "soc", "left")
         .withColumn("target", F.coalesce(F.col("target"), F.lit(0)))
         .select(*DEMAND_COLUMNS)
     )

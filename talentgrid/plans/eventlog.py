@@ -13,7 +13,16 @@ from pyspark.sql import functions as F
 
 from talentgrid.operators.table_ops import latency_stats
 
-_SUFFIX = r"^(.*)_(START|END)$"
+
+def event_sides(events: DataFrame) -> DataFrame:
+    """START and END events with their kind (the name without the suffix) and side."""
+    ev = F.col("event")
+    is_start, is_end = ev.endswith("_START"), ev.endswith("_END")
+    kind = (F.when(is_start, F.expr("substring(event, 1, length(event) - 6)"))
+            .otherwise(F.expr("substring(event, 1, length(event) - 4)")))
+    return (events.filter(is_start | is_end)
+            .withColumn("kind", kind)
+            .withColumn("side", F.when(is_start, F.lit("START")).otherwise(F.lit("END"))))
 
 
 def step_durations(events: DataFrame) -> DataFrame:
@@ -23,10 +32,7 @@ def step_durations(events: DataFrame) -> DataFrame:
     timestamp of the step; a missing side leaves it and the duration NULL.
     """
     paired = (
-        events.filter(F.col("event").rlike(_SUFFIX))
-        .select("session_id", "worker_id", "input_line_number", "timestamp",
-                F.regexp_extract("event", _SUFFIX, 1).alias("kind"),
-                F.regexp_extract("event", _SUFFIX, 2).alias("side"))
+        event_sides(events)
         .groupBy("session_id", "input_line_number", "kind")
         .agg(F.min("worker_id").alias("worker_id"),
              F.min(F.when(F.col("side") == "START", F.col("timestamp"))).alias("start_ms"),
@@ -115,7 +121,7 @@ def concurrent_sessions(sessions: DataFrame, bucket_ms: int = 1000, block_bucket
         "lo", "hi",
         F.explode(F.sequence(F.floor(F.col("lo") / block_buckets).cast("long"),
                              F.floor(F.col("hi") / block_buckets).cast("long"))).alias("block"))
-    buckets = blocks.select(
+    buckets = blocks.repartition("block").select(
         "block",
         F.explode(F.sequence(F.greatest(F.col("lo"), F.col("block") * block_buckets),
                              F.least(F.col("hi"), F.col("block") * block_buckets + block_buckets - 1)))
@@ -129,9 +135,9 @@ def concurrent_sessions(sessions: DataFrame, bucket_ms: int = 1000, block_bucket
     offsets = block_totals.withColumn(
         "offset", F.coalesce(F.sum("t").over(Window.orderBy("block").rowsBetween(
             Window.unboundedPreceding, -1)), F.lit(0))).select("block", "offset")
-    # Deltas before the first bucket (none exist) and the +1/-1 of the same
-    # session cancel, so block offsets plus the in-block running sum give the
-    # number of sessions active in the bucket.
+    # A block's offset is the net count of sessions still open from earlier
+    # blocks; there is one offset row per block of buckets, so the broadcast
+    # is bounded by the time span divided by the block length.
     return (
         within.join(F.broadcast(offsets), "block", "inner")
         .select((F.col("b") * bucket_ms).alias("bucket_start_ms"),

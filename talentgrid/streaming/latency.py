@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-_SUFFIX = r"^(.*)_(START|END)$"
+from talentgrid.plans.eventlog import event_sides
+
 STATE_SCHEMA = "start_ms long, end_ms long, emitted_ms long"
 CORRECTION_SCHEMA = "kind string, previous_ms long, duration_ms long"
 
@@ -50,10 +51,7 @@ def _fold_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -
 
 def step_corrections(events: DataFrame) -> DataFrame:
     """Streaming duration corrections per step from a streaming event DataFrame."""
-    sides = events.filter(F.col("event").rlike(_SUFFIX)).select(
-        "session_id", "input_line_number", "timestamp",
-        F.regexp_extract("event", _SUFFIX, 1).alias("kind"),
-        F.regexp_extract("event", _SUFFIX, 2).alias("side"))
+    sides = event_sides(events).select("session_id", "input_line_number", "timestamp", "kind", "side")
     return sides.groupBy("session_id", "input_line_number", "kind").applyInPandasWithState(
         _fold_step, outputStructType=CORRECTION_SCHEMA, stateStructType=STATE_SCHEMA,
         outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
