@@ -24,7 +24,7 @@ def test_build_demand_means_nulls_and_repeated_codes(spark):
         (1, "A, TN", 2020, "11-1111", 5), (1, "A, TN", 2020, "11-1111", None), (2, "B, TN", 2020, "11-1111", 15),
         (1, "A, TN", 2020, None, 3), (3, "C, TN", 2020, "11-1111", 7), (1, "A, TN", 2020, " 11-1111", 1),
     ], POSTINGS)
-    labels = spark.createDataFrame([(1, "Z"), (2, "Z")], "county int, cz_label string")
+    labels = spark.createDataFrame([(1, 9, "Z"), (2, 9, "Z")], "county int, cz int, cz_label string")
     pop = spark.createDataFrame([(1, 2020, 1000), (2, 2020, None)], "county int, year int, population long")
     occ = spark.createDataFrame([("11-1111", "T2", None), ("11-1111", "T1", "Bachelor's"),
                                  ("11-1111", None, None)], OCC)
