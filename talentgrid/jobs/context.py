@@ -9,6 +9,7 @@ broadcast them after a size check.
 
 from __future__ import annotations
 
+import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +19,31 @@ from talentgrid.plans import demand as demand_plans
 from talentgrid.plans import population as pop_plans
 from talentgrid.plans import supply as supply_plans
 from talentgrid.plans import zones
-from talentgrid.sources.tables import Tables
+from talentgrid.sources.tables import Tables, table_path
+
+# Materialised dimensions shared by the jobs of one session, keyed by the
+# session, the dimension and the identity (path, size, modification time) of
+# every input file it was built from.
+_SHARED: dict[tuple, DataFrame] = {}
+
+LABEL_INPUTS = ("county_zones", "cities", "county_names", "state_codes")
+
+
+def _file_signature(root: str, names: tuple[str, ...]) -> tuple | None:
+    """Identity of the input files, or None when they are not on a local file system."""
+    entries = []
+    for name in names:
+        path = table_path(root, name)
+        if path.startswith("file:"):
+            path = path[len("file:"):]
+        if "://" in path or not os.path.exists(path):
+            return None
+        files = ([os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs]
+                 if os.path.isdir(path) else [path])
+        for f in files:
+            st = os.stat(f)
+            entries.append((f, st.st_size, st.st_mtime_ns))
+    return tuple(sorted(entries))
 
 
 class Inputs:
@@ -30,6 +55,16 @@ class Inputs:
     def table(self, name: str, ordered: bool = False) -> DataFrame:
         return self.tables(name, ordered=ordered)
 
+    def shared(self, what: str, inputs: tuple[str, ...], build) -> DataFrame:
+        """``build()`` materialised once per session and unchanged input files."""
+        sig = _file_signature(self.root, inputs)
+        if sig is None:
+            return materialize(build())
+        key = (self.spark.sparkContext.applicationId, what, os.path.abspath(self.root), sig)
+        if key not in _SHARED:
+            _SHARED[key] = materialize(build())
+        return _SHARED[key]
+
     # -- zones ---------------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:
@@ -51,19 +86,23 @@ class Inputs:
     @cached_property
     def labels(self) -> DataFrame:
         """(county, cz, cz_label), materialised: it is read by most jobs."""
-        cw = self.crosswalk
-        return materialize(zones.label_zones(cw, self.city_labels(cw), self.county_labels(cw)))
+        def build():
+            cw = self.crosswalk
+            return zones.label_zones(cw, self.city_labels(cw), self.county_labels(cw))
+        return self.shared("labels", LABEL_INPUTS, build)
 
     @cached_property
     def labels_map(self) -> DataFrame:
-        cw = self.crosswalk_plain
-        return materialize(zones.label_zones(cw, self.city_labels(cw),
-                                             self.county_labels(cw, map_variant=True)))
+        def build():
+            cw = self.crosswalk_plain
+            return zones.label_zones(cw, self.city_labels(cw), self.county_labels(cw, map_variant=True))
+        return self.shared("labels_map", LABEL_INPUTS, build)
 
     # -- population ----------------------------------------------------------
     @cached_property
     def population(self) -> DataFrame:
-        return materialize(pop_plans.county_population_clean(self.table("county_population")))
+        return self.shared("population", ("county_population",),
+                           lambda: pop_plans.county_population_clean(self.table("county_population")))
 
     @cached_property
     def zone_population(self) -> DataFrame:

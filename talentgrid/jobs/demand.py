@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from talentgrid.session import run_folder, unique_name
 from talentgrid.sinks.writers import profile, publish_table, write_csv, write_partitioned, write_snapshot
 from talentgrid.sources.datasets import read_partitioned_dataset
 
+log = logging.getLogger(__name__)
+
 
 def build_demand(spark: SparkSession, root: str) -> DataFrame:
     """Clean demand fact, published as a data set partitioned by zone label and a gzip snapshot.
@@ -114,6 +118,9 @@ def _published_demand(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
     table = unique_name("demand")
     published = publish_table(ordered, table, f"{run_folder(spark, 'demand_table')}/table",
                               ["cz_label", "year", "soc"], ["cz_label", "year", "target"])
+    stats = profile(published, table).first()
+    log.info("published %s: %d rows, years %s-%s", table, stats["row_count"], stats["min_year"],
+             stats["max_year"])
     return published, table
 
 
@@ -148,3 +155,8 @@ def industry_indicator_pivot(spark: SparkSession, root: str) -> DataFrame:
     # The industry list is a small dimension; its names become column names.
     values = sorted(r["group_name"] for r in groups.select("group_name").distinct().collect())
     return plans.industry_indicator_pivot(industries, values)
+
+
+def zone_education_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Target postings by education requirement per zone and year, with shares (2025 excluded)."""
+    return plans.zone_education_mix(Inputs(spark, root).demand)

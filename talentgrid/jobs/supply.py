@@ -24,8 +24,14 @@ def canonical_institution_names(spark: SparkSession, root: str) -> DataFrame:
 
 
 def name_conflict_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Institution ids carrying more than one name in the delivered completions."""
-    return plans.name_conflicts(Inputs(spark, root).table("completions"))
+    """Institution ids carrying more than one name in the delivered completions.
+
+    The same audit over the clean supply fact must come out empty; the job
+    fails otherwise.
+    """
+    inputs = Inputs(spark, root)
+    assert_empty(plans.name_conflicts(inputs.supply), "supply fact: ids with several names")
+    return plans.name_conflicts(inputs.table("completions"))
 
 
 def build_supply(spark: SparkSession, root: str) -> DataFrame:

@@ -250,3 +250,19 @@ def industry_indicator_pivot(industries: DataFrame, values: list[str], prefix: s
     out = everyone.join(pivoted, "soc", "left")
     return out.select("soc", *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("int").alias(prefix + snake_name(v))
                                for v in values])
+
+
+def zone_education_mix(demand: DataFrame, skip_year: int | None = 2025) -> DataFrame:
+    """Target postings per (cz_label, year, education level) and the level's share of the zone-year.
+
+    A NULL education requirement is its own level, 'Missing'.
+    """
+    rows = demand.filter(F.col("target") == 1)
+    if skip_year is not None:
+        rows = rows.filter(F.col("year") != skip_year)
+    per_level = (rows.withColumn("ed_level", F.coalesce(F.col("ed_req"), F.lit("Missing")))
+                 .groupBy("cz_label", "year", "ed_level")
+                 .agg(sum0("total_job_postings").alias("target_postings")))
+    zone_year = Window.partitionBy("cz_label", "year")
+    return per_level.withColumn(
+        "share", ratio_if_positive(F.col("target_postings"), F.sum("target_postings").over(zone_year)))

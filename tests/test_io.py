@@ -119,3 +119,13 @@ def test_session_logs_skip_comment_lines(spark):
     assert len(got) == 4 and comments[(1, "REQ_HOME_START")] is None
     assert comments[(2, "REQ_HOME_END")] == "HTTP 502, retrying"
     assert pd is not None
+
+
+def test_csv_input_reads_na_and_empty_as_missing(spark):
+    from talentgrid.sources.csv import read_csv_table
+
+    path = Path(fresh()) / "cities.csv"
+    path.write_text('city,state_name,county_fips,population\n"Oak, North",Tennessee,47001,100\n'
+                    "Elm,NA,,NA\nAsh,,1001,\n")
+    got = sorted(tuple(r) for r in read_csv_table(spark, str(path), "cities").collect())
+    assert got == [("Ash", None, "1001", None), ("Elm", None, None, None), ("Oak, North", "Tennessee", "47001", 100)]
