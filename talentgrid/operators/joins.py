@@ -20,9 +20,3 @@ def small_side(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFra
     """``df`` with a broadcast hint if it has at most ``max_rows`` rows."""
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def lookup(left: DataFrame, right: DataFrame, on, how: str = "left",
-           max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact to a lookup table, broadcasting the lookup when it is small."""
-    return left.join(small_side(right, max_rows), on, how)

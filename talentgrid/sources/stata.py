@@ -3,7 +3,9 @@
 Files are listed with Spark and decoded on the executors, in parallel per
 file and in row chunks within a file, by pandas' Stata reader. Stata has no
 missing string, and stores an empty string in its place, so empty text reads
-as NULL. Value labels are read from the same files as a second table.
+as NULL. Value labels are read from the same files as a second table; a
+label set is reported under its own name, which is the labelled variable's
+name for files written the usual way.
 """
 
 from __future__ import annotations
@@ -74,11 +76,9 @@ def read_stata_value_labels(spark: SparkSession, root: str) -> DataFrame:
                 with _open(uri) as handle:
                     with pd.io.stata.StataReader(handle) as reader:
                         sets = reader.value_labels()
-                        names = reader._lbllist  # label set attached to each variable
-                        variables = reader._varlist
-                rows = [(var, int(code), text)
-                        for var, lbl in zip(variables, names) if lbl in sets
-                        for code, text in sets[lbl].items()]
+                # Label sets are named after the variable they label.
+                rows = [(name, int(code), text) for name, mapping in sets.items()
+                        for code, text in mapping.items()]
                 yield pd.DataFrame(rows, columns=["variable", "code", "label"]).astype(
                     {"code": "int32"})
 

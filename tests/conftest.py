@@ -6,8 +6,6 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from talentgrid.session import build_session  # noqa: E402
-
 
 def data_root() -> str:
     """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
@@ -16,6 +14,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    from talentgrid.session import build_session
+
     session = build_session("local[*]", app_name="talentgrid-tests", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session

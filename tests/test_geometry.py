@@ -2,8 +2,6 @@
 
 import random
 
-from pyspark.sql import functions as F
-
 from talentgrid.functions.geo import albers_forward, albers_inverse
 from talentgrid.plans import geometry
 
@@ -99,4 +97,3 @@ def test_layer_geometry_is_cleaned_lonlat_in_input_order(spark):
     geom = geometry.lonlat_geometry(geometry.clean_rings(shapes)).first().geometry
     assert len(geom) == 1 and len(geom[0]) == 1 and len(geom[0][0]) == 5
     assert abs(geom[0][0][0][0] + 96) < 1e-9
-    assert F is not None

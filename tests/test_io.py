@@ -4,7 +4,6 @@ import json
 import tempfile
 from pathlib import Path
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -68,6 +67,7 @@ def test_failed_files_are_reported_and_skipped(spark):
     root = fresh()
     pq.write_table(pa.table({"unitid": [1, 2], "n": [1, 2]}), f"{root}/good.parquet")
     pq.write_table(pa.table({"n": [5]}), f"{root}/no_id.parquet")
+    # Made up for the test: a deliberately truncated copy of a good file.
     data = Path(f"{root}/good.parquet").read_bytes()
     Path(f"{root}/truncated.parquet").write_bytes(data[: len(data) // 2])
     manifest = ingest.file_manifest(ingest.list_files(spark, root), ["unitid", "n"])
@@ -108,6 +108,7 @@ def test_geojson_round_trip_and_polygon_depth(spark):
 
 def test_session_logs_skip_comment_lines(spark):
     root = Path(fresh())
+    # Made-up session logs in the load generator's file layout.
     for sid in (1, 2):
         (root / f"{sid}_0_0.csv").write_text(
             "# made-up load test log\n# second comment\n"
@@ -118,7 +119,6 @@ def test_session_logs_skip_comment_lines(spark):
     comments = {(r[0], r[3]): r[6] for r in got}
     assert len(got) == 4 and comments[(1, "REQ_HOME_START")] is None
     assert comments[(2, "REQ_HOME_END")] == "HTTP 502, retrying"
-    assert pd is not None
 
 
 def test_csv_input_reads_na_and_empty_as_missing(spark):

@@ -3,8 +3,6 @@
 import random
 import tempfile
 
-from pyspark.sql import functions as F
-
 from talentgrid.plans import eventlog
 from talentgrid.sources.session_logs import SESSION_LOG_SCHEMA
 from talentgrid.streaming.latency import current_latency_stats, start_latency_stream
@@ -54,4 +52,3 @@ def test_stream_matches_batch_after_restart(spark):
         spark.createDataFrame(rows, SESSION_LOG_SCHEMA)))
     want = {r.kind: (r.n, round(r.mean_ms, 9), r.max_ms) for r in batch.collect()}
     assert got == want
-    assert F is not None

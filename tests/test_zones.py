@@ -1,7 +1,5 @@
 """Zone crosswalk and label rules on small hand-built tables."""
 
-from pyspark.sql import functions as F
-
 from talentgrid.plans import population, zones
 
 ZONES = "geoid string, cz20 int, ord long"
@@ -136,4 +134,3 @@ def test_label_collision_check_fails_job(spark):
     df = spark.createDataFrame([("A", 1), ("A", 2)], "cz_label string, cz int")
     with pytest.raises(Exception):
         require_single_value(df, "cz_label", "cz", "cz_label", "labels").collect()
-    assert F is not None
