@@ -26,6 +26,8 @@ def read_session_logs(spark: SparkSession, path: str) -> DataFrame:
         .option("comment", "#")
         .option("recursiveFileLookup", True)
         .option("multiLine", True)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .csv(path)
     )
