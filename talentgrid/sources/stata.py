@@ -63,7 +63,10 @@ def read_stata_files(spark: SparkSession, root: str, schema: T.StructType) -> Da
                     for chunk in reader:
                         yield _conform(chunk, schema)
 
-    return files.repartition(max(1, files.rdd.getNumPartitions())).mapInPandas(decode, schema)
+    # One file per task where possible: a file is decoded in row chunks, so
+    # its size does not bound memory, and files spread evenly over the tasks.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    return files.repartition(tasks).mapInPandas(decode, schema)
 
 
 def read_stata_value_labels(spark: SparkSession, root: str) -> DataFrame:
