@@ -33,17 +33,25 @@ def write_feature_collections(features: DataFrame, path: str, key: str, feature:
     """Write one FeatureCollection per ``key`` value under ``path/<key>=<value>/``.
 
     ``features`` holds the key, the feature text column and optionally an
-    ``order`` column fixing the feature order within a collection.
+    ``order`` column fixing the feature order within a collection. The
+    opening and closing lines are emitted by a collection's first and last
+    feature rows, inside the same window partition, so every line of a
+    collection is in one task and one file.
     """
-    seq = F.row_number().over(Window.partitionBy(key).orderBy(F.col(order) if order else F.col(feature)))
-    body = features.select(key, seq.cast("long").alias("_seq"), feature)
-    lines = body.select(key, "_seq", F.when(F.col("_seq") > 1, F.concat(F.lit(","), F.col(feature)))
-                        .otherwise(F.col(feature)).alias("value"))
-    keys = features.select(key).distinct()
-    frame = keys.select(key, F.explode(F.array(
-        F.struct(F.lit(0).cast("long").alias("_seq"), F.lit(OPEN).alias("value")),
-        F.struct(F.lit(2**62).cast("long").alias("_seq"), F.lit(CLOSE).alias("value")))).alias("f")
-    ).select(key, "f._seq", "f.value")
-    (lines.unionByName(frame).repartition(key).sortWithinPartitions(key, "_seq")
-     .select(key, "value").write.partitionBy(key).text(path))
+    w = Window.partitionBy(key)
+    seq = F.row_number().over(w.orderBy(F.col(order) if order else F.col(feature)))
+    rows = features.select(key, feature, seq.cast("long").alias("_seq"),
+                           F.count(F.lit(1)).over(w).alias("_n"))
+    body = F.when(F.col("_seq") > 1, F.concat(F.lit(","), F.col(feature))).otherwise(F.col(feature))
+    lines = F.array(
+        F.struct(F.lit(0).cast("long").alias("pos"), F.lit(OPEN).alias("value"),
+                 (F.col("_seq") == 1).alias("keep")),
+        F.struct(F.col("_seq").alias("pos"), body.alias("value"), F.lit(True).alias("keep")),
+        F.struct(F.lit(2**62).cast("long").alias("pos"), F.lit(CLOSE).alias("value"),
+                 (F.col("_seq") == F.col("_n")).alias("keep")),
+    )
+    exploded = rows.select(key, F.explode(F.filter(lines, lambda x: x["keep"])).alias("l")).select(
+        key, "l.pos", "l.value")
+    (exploded.repartition(key).sortWithinPartitions(key, "pos").select(key, "value")
+     .write.partitionBy(key).text(path))
     return path
