@@ -257,32 +257,9 @@ def zone_supply_demand_comparison(supply: DataFrame, demand: DataFrame, first_ye
         sum0(F.when(F.col("target") == 1, F.col("total_job_postings"))).alias("target_postings"))
     both = s.join(d, ["cz_label", "year"], "full")
     zero = F.lit(0).cast("bigint")
-    return both.select(
+    filled = both.select(
         "cz_label", "year",
-        F.coalesce("total_completions", zero).alias("total_completions"),
-        F.coalesce("target_completions", zero).alias("target_completions"),
-        F.coalesce("total_postings", zero).alias("total_postings"),
-        F.coalesce("target_postings", zero).alias("target_postings"),
-        ratio_if_positive("target_postings", "target_completions").alias("postings_per_completion"))
-
-
-def institution_points(location_summary: DataFrame) -> DataFrame:
-    """Institution point layer rows: coordinates present, share-scaled symbol size (2 to 10)."""
-    share = F.col("inst_pct_target_tot")
-    return location_summary.filter(F.col("latitude").isNotNull() & F.col("longitud").isNotNull()).select(
-        "year", "unitid", "county", "instnm", "cz_label",
-        F.col("longitud").alias("lon"), F.col("latitude").alias("lat"), "inst_cmplt_tot",
-        F.col("inst_target_cmplt_tot").alias("inst_green_cmplt_tot"),
-        share.alias("inst_perc_green_tot"),
-        F.when(share.isNotNull(), F.lit(2.0) + F.lit(8.0) * F.least(F.greatest(share, F.lit(0.0)), F.lit(1.0)))
-        .alias("symbol_size"))
-
-
-def popup_fields(points: DataFrame) -> DataFrame:
-    """Thousands-separated counts and a one-decimal percentage for map pop-ups."""
-    pct = F.round(F.col("inst_perc_green_tot") * 100, 1)
-    return points.select(
-        "year", "unitid", "county", "lon", "lat", "inst_cmplt_tot",
-        F.format_number("inst_cmplt_tot", 0).alias("completions_text"),
-        F.format_number("inst_green_cmplt_tot", 0).alias("target_text"),
-        F.when(pct.isNotNull(), F.format_string("%.1f%%", pct)).alias("share_text"))
+        *[F.coalesce(c, zero).alias(c) for c in
+          ("total_completions", "target_completions", "total_postings", "target_postings")])
+    return filled.withColumn("postings_per_completion",
+                             ratio_if_positive("target_postings", "target_completions"))

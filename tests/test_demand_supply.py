@@ -165,3 +165,14 @@ def test_popup_text(spark):
                                 "inst_green_cmplt_tot long, inst_perc_green_tot double")
     got = rows(supply.popup_fields(pts), "unitid", "completions_text", "target_text", "share_text")
     assert got == [(1, "12,345", "0", "37.5%"), (2, "0", "0", None)]
+
+
+def test_comparison_side_without_rows_counts_zero(spark):
+    s = spark.createDataFrame([("Z", 2011, 70, 18), ("Y", 2011, 5, 0)],
+                              "cz_label string, year int, total_completions int, target_completions int")
+    d = spark.createDataFrame([("Y", 2011, 9, 1), ("X", 2012, 4, 1)],
+                              "cz_label string, year int, total_job_postings long, target int")
+    got = rows(supply.zone_supply_demand_comparison(s, d), "cz_label", "year", "total_completions",
+               "target_completions", "total_postings", "target_postings", "postings_per_completion")
+    assert got == sorted([("Z", 2011, 70, 18, 0, 0, 0.0), ("Y", 2011, 5, 0, 9, 9, None),
+                          ("X", 2012, 0, 0, 4, 4, None)], key=repr)
