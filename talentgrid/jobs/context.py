@@ -1,10 +1,12 @@
 """Shared derived tables for the jobs of one input folder.
 
 Each job function takes a session and the folder holding the input tables.
-:class:`Inputs` builds the derived dimensions they share (crosswalk, zone
-labels, county population) once per job; the small ones are materialised in
-the shared checkpoint folder so later joins read a short lineage and can
-broadcast them after a size check.
+:class:`Inputs` builds what the jobs share: the derived dimensions (zone
+labels, county population, canonical names) and the clean facts (demand,
+supply). Each is materialised once in the shared checkpoint folder, so later
+joins read a short lineage, dimensions can be broadcast after a size check,
+and the rollups of one session read the clean facts instead of rebuilding
+them from the raw deliveries.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from talentgrid.operators.checks import materialize
+from talentgrid.operators.checks import materialize, materialize_table
 from talentgrid.plans import demand as demand_plans
 from talentgrid.plans import population as pop_plans
 from talentgrid.plans import supply as supply_plans
@@ -27,6 +29,8 @@ from talentgrid.sources.tables import Tables, table_path
 _SHARED: dict[tuple, DataFrame] = {}
 
 LABEL_INPUTS = ("county_zones", "cities", "county_names", "state_codes")
+DEMAND_INPUTS = LABEL_INPUTS + ("postings", "occupations", "county_population")
+SUPPLY_INPUTS = LABEL_INPUTS + ("completions",)
 
 
 def _file_signature(root: str, names: tuple[str, ...]) -> tuple | None:
@@ -55,14 +59,21 @@ class Inputs:
     def table(self, name: str, ordered: bool = False) -> DataFrame:
         return self.tables(name, ordered=ordered)
 
-    def shared(self, what: str, inputs: tuple[str, ...], build) -> DataFrame:
-        """``build()`` materialised once per session and unchanged input files."""
+    def shared(self, what: str, inputs: tuple[str, ...], build, fact: bool = False) -> DataFrame:
+        """``build()`` materialised once per session and unchanged input files.
+
+        Dimensions are checkpointed; facts (``fact=True``) are written as
+        Parquet so later reads keep column pruning and filter push-down.
+        """
+        def make():
+            return materialize_table(build(), what) if fact else materialize(build())
+
         sig = _file_signature(self.root, inputs)
         if sig is None:
-            return materialize(build())
+            return make()
         key = (self.spark.sparkContext.applicationId, what, os.path.abspath(self.root), sig)
         if key not in _SHARED:
-            _SHARED[key] = materialize(build())
+            _SHARED[key] = make()
         return _SHARED[key]
 
     # -- zones ---------------------------------------------------------------
@@ -115,8 +126,9 @@ class Inputs:
     # -- facts ---------------------------------------------------------------
     @cached_property
     def demand(self) -> DataFrame:
-        return demand_plans.build_demand(self.table("postings"), self.labels,
-                                         self.table("occupations"), self.population)
+        """The clean demand fact, written once per session and read by every demand rollup."""
+        return self.shared("demand", DEMAND_INPUTS, lambda: demand_plans.build_demand(
+            self.table("postings"), self.labels, self.table("occupations"), self.population), fact=True)
 
     @cached_property
     def demand_table(self) -> DataFrame:
@@ -125,8 +137,8 @@ class Inputs:
     @cached_property
     def zone_year_metrics(self) -> DataFrame:
         """Zone-year metrics, materialised: small, and read by the map jobs twice."""
-        return materialize(demand_plans.zone_year_metrics(self.demand, self.resolution,
-                                                          self.zone_population))
+        return self.shared("zone_year_metrics", DEMAND_INPUTS, lambda: demand_plans.zone_year_metrics(
+            self.demand, self.resolution, self.zone_population))
 
     @cached_property
     def completions(self) -> DataFrame:
@@ -135,13 +147,14 @@ class Inputs:
     @cached_property
     def canonical_names(self) -> DataFrame:
         """One name per institution, materialised: sized by institutions, read by several joins."""
-        return materialize(supply_plans.canonical_institution_names(self.completions))
+        return self.shared("canonical_names", ("completions",),
+                           lambda: supply_plans.canonical_institution_names(self.completions))
 
     @cached_property
     def supply_rows(self) -> DataFrame:
         """build_supply rows plus ``ord`` and ``countycd`` for order-sensitive rollups."""
-        return supply_plans.build_supply(self.completions, self.canonical_names, self.labels,
-                                         keep=("ord", "countycd"))
+        return self.shared("supply_rows", SUPPLY_INPUTS, lambda: supply_plans.build_supply(
+            self.completions, self.canonical_names, self.labels, keep=("ord", "countycd")), fact=True)
 
     @cached_property
     def supply(self) -> DataFrame:

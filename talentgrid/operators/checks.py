@@ -43,6 +43,19 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as Parquet under a new folder of the shared workspace and read it back.
+
+    For fact-sized intermediate results: unlike an RDD checkpoint, the copy is
+    a Parquet table, so later reads prune columns and skip row groups.
+    """
+    from talentgrid.session import run_folder
+
+    path = f"{run_folder(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def assert_empty(df: DataFrame, what: str) -> None:
     """Raise if ``df`` has any row; reads at most one row."""
     if not df.isEmpty():

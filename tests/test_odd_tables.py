@@ -64,7 +64,12 @@ def test_no_python_udfs_in_relational_plans(spark, odd):
 
 
 def test_postings_scan_prunes_columns_and_pushes_filters(spark, odd):
-    plan = Inputs(spark, odd).demand._jdf.queryExecution().executedPlan().toString()
+    from talentgrid.plans import demand as demand_plans
+
+    inputs = Inputs(spark, odd)
+    fact = demand_plans.build_demand(inputs.table("postings"), inputs.labels, inputs.table("occupations"),
+                                     inputs.population)
+    plan = fact._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<county:int,county_name:string,year:int,soc_code:string,job_posting_count:bigint>" \
         in plan
     assert "IsNotNull(county_name)" in plan
