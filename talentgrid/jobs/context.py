@@ -76,6 +76,24 @@ class Inputs:
             _SHARED[key] = make()
         return _SHARED[key]
 
+    def published_by_key(self, what: str, inputs: tuple[str, ...], df: DataFrame, key: str) -> str:
+        """Folder of ``df`` written partitioned by ``key``, once per session and unchanged inputs."""
+        from talentgrid.session import run_folder
+        from talentgrid.sinks.writers import write_partitioned
+
+        def make():
+            path = f"{run_folder(self.spark, what)}/by_key"
+            write_partitioned(df, path, key, compression="snappy")
+            return path
+
+        sig = _file_signature(self.root, inputs)
+        if sig is None:
+            return make()
+        cache_key = (self.spark.sparkContext.applicationId, what, os.path.abspath(self.root), sig)
+        if cache_key not in _SHARED:
+            _SHARED[cache_key] = make()
+        return _SHARED[cache_key]
+
     # -- zones ---------------------------------------------------------------
     @cached_property
     def crosswalk(self) -> DataFrame:

@@ -160,3 +160,20 @@ def industry_indicator_pivot(spark: SparkSession, root: str) -> DataFrame:
 def zone_education_mix(spark: SparkSession, root: str) -> DataFrame:
     """Target postings by education requirement per zone and year, with shares (2025 excluded)."""
     return plans.zone_education_mix(Inputs(spark, root).demand)
+
+
+def zone_trend_for_label(spark: SparkSession, root: str, label: str | None = None) -> DataFrame:
+    """The zone drill-down: one label's yearly trend, read from that label's folder only.
+
+    The default label is the zone label of county 47093.
+    """
+    from talentgrid.jobs.context import DEMAND_INPUTS
+    from talentgrid.sinks.writers import read_partition
+
+    inputs = Inputs(spark, root)
+    if label is None:
+        hit = inputs.labels.filter(F.col("county") == 47093).select("cz_label").first()
+        label = hit[0] if hit else None
+    dataset = inputs.published_by_key("demand_by_zone", DEMAND_INPUTS, inputs.demand, "cz_label")
+    rows = read_partition(spark, dataset, inputs.demand.schema, "cz_label", label)
+    return plans.zone_trend(rows)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.jobs.context import Inputs
+from talentgrid.jobs.context import SUPPLY_INPUTS, Inputs
 from talentgrid.operators.checks import assert_empty
 from talentgrid.plans import supply as plans
 from talentgrid.session import run_folder
@@ -137,7 +137,21 @@ def institution_drilldown_lookup(spark: SparkSession, root: str, name: str | Non
         first_id = inputs.table("completions").agg(F.min("unitid")).first()[0]
         hit = inputs.canonical_names.filter(F.col("unitid") == first_id).select("instnm").first()
         name = hit[0] if hit else None
-    dataset = f"{run_folder(spark, 'supply')}/by_name"
-    write_partitioned(inputs.supply, dataset, "instnm", compression="snappy")
+    dataset = inputs.published_by_key("supply_by_name", SUPPLY_INPUTS, inputs.supply, "instnm")
     published = read_partition(spark, dataset, inputs.supply.schema, "instnm", name)
     return published.filter(F.col("year") == year).select(*plans.SUPPLY_COLUMNS)
+
+
+def institution_trend_for_name(spark: SparkSession, root: str, name: str | None = None) -> DataFrame:
+    """The institution drill-down: one name's yearly trend, read from that name's folder only.
+
+    The default name is the canonical name of the smallest institution id.
+    """
+    inputs = Inputs(spark, root)
+    if name is None:
+        first_id = inputs.table("completions").agg(F.min("unitid")).first()[0]
+        hit = inputs.canonical_names.filter(F.col("unitid") == first_id).select("instnm").first()
+        name = hit[0] if hit else None
+    dataset = inputs.published_by_key("supply_by_name", SUPPLY_INPUTS, inputs.supply, "instnm")
+    rows = read_partition(spark, dataset, inputs.supply.schema, "instnm", name)
+    return plans.institution_trend(rows)
