@@ -9,7 +9,6 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
 from talentgrid.jobs import demand, eventlog, maps, supply, zones
 from talentgrid.jobs.context import Inputs
 from talentgrid.plans import supply as supply_plans
@@ -17,7 +16,7 @@ from talentgrid.plans import supply as supply_plans
 
 @pytest.fixture(scope="module")
 def odd():
-    return os.path.join(data_root(), "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
 
 
 def test_labels_unique_per_zone_and_zone_per_label(spark, odd):
