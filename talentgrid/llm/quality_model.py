@@ -97,6 +97,30 @@ def fit(features: DataFrame) -> dict[int, NormalClass]:
     return classes
 
 
+def _describe(docs: DataFrame) -> DataFrame:
+    """(doc_id, x) with the statistics of every text."""
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            x = [text_statistics(t) for t in text_bytes(batch.column("text"))]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(x, pa.list_(pa.float64()))],
+                                             ["doc_id", "x"])
+
+    return docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text").mapInArrow(describe, "doc_id long, x array<double>")
+
+
+def _learn(features: DataFrame, labels: DataFrame) -> dict[int, NormalClass]:
+    known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
+    return fit(features.filter(~is_held_out(F.col("doc_id"))).join(known, "doc_id").select("quality", "x"))
+
+
+def good_probability(x: list[list[float]], classes: dict[int, NormalClass]) -> np.ndarray:
+    if not classes or not x:
+        return np.full(len(x), 0.5)
+    odds = classes[1].log_density(np.array(x)) - classes[0].log_density(np.array(x))
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+
 def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Probability that a document is good, from its text alone.
 
@@ -107,27 +131,26 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
     are left out, repeated rows count each time, and if one class has no rows
     every score is 0.5.
     """
-
-    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            x = [text_statistics(t) for t in text_bytes(batch.column("text"))]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(x, pa.list_(pa.float64()))],
-                                             ["doc_id", "x"])
-
-    features = materialize_table(docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
-                                 .mapInArrow(describe, "doc_id long, x array<double>"), "text_statistics")
-    known = labels.filter("quality IN (0, 1)").select("doc_id", F.col("quality").cast("int").alias("quality"))
-    classes = fit(features.filter(~is_held_out(F.col("doc_id"))).join(known, "doc_id").select("quality", "x"))
+    features = materialize_table(_describe(docs), "text_statistics")
+    classes = _learn(features, labels)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            score = np.full(batch.num_rows, 0.5)
-            if classes and batch.num_rows:
-                x = np.array(batch.column("x").to_pylist())
-                odds = classes[1].log_density(x) - classes[0].log_density(x)
-                score = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+            score = good_probability(batch.column("x").to_pylist(), classes)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(score)], ["doc_id", "score"])
 
     return features.mapInArrow(judge, "doc_id long, score double").select(
         "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` whose score, as in :func:`score_quality`, is ``least`` or more, with all their columns."""
+    classes = _learn(_describe(docs), labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            score = good_probability([text_statistics(t) for t in text_bytes(batch.column("text"))], classes)
+            yield batch.filter(pa.array(score >= least))
+
+    return docs.mapInArrow(keep, docs.schema)

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.llm import languages, licenses, mixing, packing, quality_model, quality_rules
+from talentgrid.llm import (html_text, languages, licenses, mixing, packing, quality_model, quality_rules,
+                            shingle_join, vector_join)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -19,6 +20,12 @@ def word_tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The visible text of every web page."""
+    return html_text.extract_text(read(spark, folder, "pages")).select(
+        "page_id", "url", "text", F.length("text").alias("n_chars"))
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document tokenized and packed into sequences, with a checksum of each piece."""
     pieces = packing.pack_documents(read(spark, folder, "documents"), word_tokenizer_path())
@@ -31,6 +38,11 @@ def license_labels(spark: SparkSession, folder: str) -> DataFrame:
     return licenses.scan_licenses(read(spark, folder, "documents"))
 
 
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Components of documents that share most of their four-word n-grams."""
+    return shingle_join.near_duplicates(read(spark, folder, "documents"), words=4, percent=85)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Learned quality score of every document."""
     return quality_model.score_quality(read(spark, folder, "documents"), read(spark, folder, "labels"))
@@ -43,6 +55,11 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judged.select("doc_id", *quality_rules.STATISTICS, base_failed.alias("base_failed"), "kept", "rejected_by")
 
 
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links and components of embeddings with a cosine of 0.9 or more."""
+    return vector_join.near_vectors(read(spark, folder, "embeddings"), cosine=0.9)
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when its sources are mixed 1 : 2 : 3."""
     return mixing.mix_sources(read(spark, folder, "documents")).select(
