@@ -10,6 +10,7 @@ that remain can no longer make any two of their sets similar.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,8 @@ from talentgrid.operators.checks import materialize_table
 COMMON = 1 << 18
 # N-grams among which a task looks for repeated ones.
 COUNTED_TOGETHER = 4_000_000
+# Bytes kept of every n-gram hash, the highest ones, when whole sets are sent to where they are compared.
+SENT_BYTES = 6
 # Sets that are joined in one tree; larger groups are joined block by block.
 BLOCK = 1024
 
@@ -81,6 +84,18 @@ def first_tokens(tokens: np.ndarray, common: np.ndarray, rank: np.ndarray, perce
     return np.concatenate([rare, last])[:count]
 
 
+def pack_set(tokens: np.ndarray) -> bytes:
+    """A sorted set with all highest bytes first, then all second ones: these repeat and compress well."""
+    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].T.tobytes()
+
+
+def unpack_set(packed: bytes) -> np.ndarray:
+    columns = np.frombuffer(packed, np.uint8).reshape(SENT_BYTES, -1)
+    table = np.zeros((columns.shape[1], 8), np.uint8)
+    table[:, :SENT_BYTES] = columns.T
+    return table.view(">u8").ravel().astype(np.uint64)
+
+
 def _pairs_of_children(u: np.ndarray, v: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
     """For pairs (u, v) of nodes with children ``begin`` to ``end``: pair numbers and all pairs of their children."""
     wide, high = end[v] - begin[v], end[u] - begin[u]
@@ -141,8 +156,9 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
 def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
     """Rows (vertex, leader, i, j): sets that must be compared have such a row in common but for the vertex.
 
-    Sets with one of their first n-grams in common are sent to the smallest
-    set that has it. Groups of more than BLOCK sets are cut into blocks, and
+    Sets with one of their first n-grams in common are grouped under the
+    smallest set that has it. A set stays in a group only if another one there
+    has a size at which the two could be similar. Groups of more than BLOCK sets are cut into blocks, and
     each pair (i, j) of blocks is a meeting of its own.
     """
     top = (described.filter("token IS NOT NULL").groupBy("token").agg(F.sum("times").alias("times"))
@@ -157,15 +173,24 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
             for tokens in shingle_sets(text_bytes(batch.column("text")), words):
                 if len(tokens) and (vertex := set_digest(tokens)) not in seen:
                     seen.add(vertex)
-                    rows[vertex] = first_tokens(tokens, common, rank, percent).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()),
-                                              pa.array(rows.values(), pa.list_(pa.int64()))], ["vertex", "tokens"])
+                    rows[vertex] = len(tokens), first_tokens(tokens, common, rank, percent).view(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows.keys(), pa.int64()), pa.array([n for n, _ in rows.values()], pa.int64()),
+                 pa.array([t for _, t in rows.values()], pa.list_(pa.int64()))], ["vertex", "n", "tokens"])
 
-    firsts_table = materialize_table(docs.mapInArrow(firsts, "vertex long, tokens array<long>"), "first_ngrams")
-    tokens = firsts_table.select("vertex", F.explode("tokens").alias("token"))
+    firsts_table = materialize_table(docs.mapInArrow(firsts, "vertex long, n long, tokens array<long>"), "first_ngrams")
+    # Sizes of similar sets are in the same class or in neighbouring ones.
+    size_class = F.floor(F.log("n") / (1.001 * math.log(100 / percent)))
+    tokens = firsts_table.select("vertex", size_class.alias("size"), F.explode("tokens").alias("token"))
     leaders = (tokens.groupBy("token").agg(F.min("vertex").alias("leader"), F.max("vertex").alias("other"))
                .filter("leader < other").select("token", "leader"))
-    members = materialize_table(tokens.join(leaders, "token").select("vertex", "leader").distinct(), "ngram_groups")
+    members = materialize_table(tokens.join(leaders, "token").select("vertex", "size", "leader").distinct(),
+                                "ngram_groups")
+    alone = (members.groupBy("leader", "size").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
+             .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
+             .groupBy("leader", "size").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+             .filter("low = high").select("leader", "size"))
+    members = materialize_table(members.join(alone, ["leader", "size"], "left_anti"), "ngram_groups")
     blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
     own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
     return (members.join(blocks, "leader").withColumn("own", own)
@@ -183,7 +208,7 @@ def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> Da
             for tokens in shingle_sets(text_bytes(batch.column("text")), words):
                 if len(tokens) and (vertex := set_digest(tokens)) not in seen:
                     seen.add(vertex)
-                    rows[vertex] = tokens.tobytes()
+                    rows[vertex] = pack_set(tokens)
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())],
                                              ["vertex", "tokens"])
 
@@ -193,7 +218,7 @@ def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> Da
         def edges() -> Iterator[pa.RecordBatch]:
             if len(group) > 1:
                 vertex = np.array(sorted(group))
-                a, b = similar_pairs([np.frombuffer(group[v], np.uint64) for v in vertex.tolist()], percent)
+                a, b = similar_pairs([unpack_set(group[v]) for v in vertex.tolist()], percent)
                 root = smallest_linked(vertex, a, b)
                 linked = root != np.arange(len(vertex))
                 if linked.any():
