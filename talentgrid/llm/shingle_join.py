@@ -28,6 +28,10 @@ from talentgrid.operators.checks import materialize_table
 COMMON = 1 << 18
 # N-grams among which a task looks for repeated ones.
 COUNTED_TOGETHER = 4_000_000
+# Similar sets share at least one n-gram more among their first ones for every SPARE that a set has.
+SPARE = 25
+# 64-bit words of the filter that says which sets are needed: a quarter of the sets, but at most these.
+FILTER_WORDS = 1 << 21
 # Bytes kept of every n-gram hash, the highest ones, when whole sets are sent to where they are compared.
 SENT_BYTES = 6
 # Sets that are joined in one tree; larger groups are joined block by block.
@@ -68,11 +72,14 @@ def _describe(docs: DataFrame, words: int) -> DataFrame:
 
 
 def first_tokens(tokens: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The first n-grams of a sorted set in the global order; similar sets share one of them.
+    """The first n-grams of a sorted set in the global order.
 
-    ``common`` holds the common n-grams, sorted, and ``rank`` their places at the end of the order.
+    Of two similar sets, all but what may differ is shared. So they share one
+    of the first n-grams if one more than may differ is taken, and another for
+    every further one. Here 1 + n // SPARE are sure to be shared, for the
+    smaller n. ``common`` holds the common n-grams, sorted, and ``rank`` their places at the end of the order.
     """
-    count = len(tokens) + (-percent * len(tokens)) // 100 + 1
+    count = len(tokens) + (-percent * len(tokens)) // 100 + 1 + len(tokens) // SPARE
     if not len(common):
         return tokens[:count]
     at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
@@ -157,8 +164,9 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
     """Rows (vertex, leader, i, j): sets that must be compared have such a row in common but for the vertex.
 
     Sets with one of their first n-grams in common are grouped under the
-    smallest set that has it. A set stays in a group only if another one there
-    has a size at which the two could be similar. Groups of more than BLOCK sets are cut into blocks, and
+    smallest set that has it. A set stays only if it shares as many n-grams as
+    a similar one would make sure, and if another set of the group has a size
+    at which the two could be similar. Groups of more than BLOCK sets are cut into blocks, and
     each pair (i, j) of blocks is a meeting of its own.
     """
     top = (described.filter("token IS NOT NULL").groupBy("token").agg(F.sum("times").alias("times"))
@@ -181,11 +189,19 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
     firsts_table = materialize_table(docs.mapInArrow(firsts, "vertex long, n long, tokens array<long>"), "first_ngrams")
     # Sizes of similar sets are in the same class or in neighbouring ones.
     size_class = F.floor(F.log("n") / (1.001 * math.log(100 / percent)))
-    tokens = firsts_table.select("vertex", size_class.alias("size"), F.explode("tokens").alias("token"))
+    least = F.expr(f"1 + n * {percent} div {100 * SPARE}")
+    tokens = firsts_table.select("vertex", size_class.alias("size"), least.alias("least"), F.explode("tokens").alias("token"))
     leaders = (tokens.groupBy("token").agg(F.min("vertex").alias("leader"), F.max("vertex").alias("other"))
                .filter("leader < other").select("token", "leader"))
-    members = materialize_table(tokens.join(leaders, "token").select("vertex", "size", "leader").distinct(),
-                                "ngram_groups")
+    members = materialize_table(tokens.join(leaders, "token").groupBy("vertex", "size", "least", "leader")
+                                .agg(F.count("*").alias("shared")), "ngram_groups")
+    # Groups in which a set shares least go as long as fewer than half of the n-grams that it is sure to share
+    # with a similar set are lost; so the two keep a group in common.
+    by_use = Window.partitionBy("vertex").orderBy("shared", "leader")
+    members = materialize_table(
+        members.withColumns({"upto": F.sum("shared").over(by_use),
+                             "all": F.sum("shared").over(Window.partitionBy("vertex"))})
+        .filter("all >= least AND 2 * upto >= least").select("vertex", "size", "leader"), "ngram_groups")
     alone = (members.groupBy("leader", "size").agg(F.min("vertex").alias("low"), F.max("vertex").alias("high"))
              .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
              .groupBy("leader", "size").agg(F.min("low").alias("low"), F.max("high").alias("high"))
@@ -198,15 +214,31 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
             .select("vertex", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
+def _filter_words(vertices: DataFrame) -> np.ndarray:
+    """A bit for the hash of every one of ``vertices``; others rarely hit a bit that is set."""
+    size = 1 << min(vertices.count() // 4, FILTER_WORDS).bit_length()
+    found = (vertices.groupBy(F.expr(f"(vertex >> 6) & {size - 1}").cast("long").alias("word"))
+             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(vertex & 63 AS int))")).alias("bits")).toPandas())
+    words = np.zeros(size, np.int64)
+    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    return words
+
+
 def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) between vertices; they connect the same sets as all links do."""
+    meetings = materialize_table(meetings, "ngram_meetings")
+    wanted = meetings.select("vertex").distinct()
+    needed_bits = _filter_words(wanted)
+
+    def is_needed(vertex: int) -> bool:
+        return bool(int(needed_bits[(vertex >> 6) & (len(needed_bits) - 1)]) >> (vertex & 63) & 1)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in chunks(batches):
             rows = {}
             for tokens in shingle_sets(text_bytes(batch.column("text")), words):
-                if len(tokens) and (vertex := set_digest(tokens)) not in seen:
+                if len(tokens) and (vertex := set_digest(tokens)) not in seen and is_needed(vertex):
                     seen.add(vertex)
                     rows[vertex] = pack_set(tokens)
             yield pa.RecordBatch.from_arrays([pa.array(rows.keys(), pa.int64()), pa.array(rows.values(), pa.binary())],
@@ -234,8 +266,6 @@ def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> Da
                 group[vertex] = tokens
         yield from edges()
 
-    meetings = materialize_table(meetings, "ngram_meetings")
-    wanted = meetings.select("vertex").distinct()
     needed = docs.mapInArrow(sets, "vertex long, tokens binary").join(wanted, "vertex", "left_semi")
     # Copies of a text in several tasks give the same set; one of each is kept.
     one = Window.partitionBy("vertex").orderBy("vertex")
