@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -33,9 +34,10 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
 
 
 class WordTokenizer:
-    """Token ids of texts, for a tokenizer that drops white space and never joins words across it.
+    """Token ids of texts, for a tokenizer that lower-cases, drops white space and never joins words across it.
 
-    Each word is tokenized once and remembered, as most words of a text are frequent ones.
+    Each word is tokenized once and remembered, as most words of a text are
+    frequent ones. A comma or full stop after a letter is a token of its own.
     """
 
     def __init__(self, path: str):
@@ -50,31 +52,36 @@ class WordTokenizer:
         self._starts = np.zeros(1, np.int64)
         self._ids = np.zeros(0, np.uint32)
 
-    def _learn(self, words: list[bytes]) -> None:
-        found = [e.ids for e in self._tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
+    def _remember(self, words: list[bytes], ids: np.ndarray, size: np.ndarray) -> None:
         self._number.update(zip(words, range(len(self._number), len(self._number) + len(words)), strict=True))
-        ends = self._starts[-1] + np.cumsum([len(i) for i in found])
-        self._starts = np.concatenate([self._starts, ends])
-        self._ids = np.concatenate([self._ids, np.array([i for ids in found for i in ids], np.uint32)])
+        self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(size)])
+        self._ids = np.concatenate([self._ids, ids])
+
+    def _known_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all ``words`` in a row, and how many each has."""
+        number = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+        size = self._starts[number + 1] - self._starts[number]
+        before = np.cumsum(size) - size
+        return self._ids[np.arange(size.sum()) + np.repeat(self._starts[number] - before, size)], size
+
+    def _learn(self, words: set[bytes]) -> None:
+        marked = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
+        plain = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}) - self._number.keys())
+        found = [e.ids for e in self._tokenizer.encode_batch([w.decode() for w in plain], add_special_tokens=False)]
+        size = np.fromiter(map(len, found), np.int64, len(found))
+        self._remember(plain, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()), size)
+        ids, size = self._known_ids([part for w in marked for part in (w[:-1], w[-1:])])
+        self._remember(marked, ids, size.reshape(-1, 2).sum(axis=1))
 
     def __call__(self, texts: list[bytes | None], last: int) -> list[np.ndarray]:
         """Ids of each text, then ``last``; a missing text counts as empty."""
         if len(self._number) > REMEMBERED_WORDS:
             self._forget()
-        split = [(t or b"").split() for t in texts]
-        new = set().union(*split) - self._number.keys()
-        if new:
-            self._learn(sorted(new))
-        result = []
-        for words in split:
-            number = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
-            first, size = self._starts[number], self._starts[number + 1] - self._starts[number]
-            at = np.cumsum(size)
-            total = int(at[-1]) if len(at) else 0
-            ids = np.full(total + 1, last, np.uint32)
-            ids[:total] = self._ids[np.arange(total) + np.repeat(first - at + size, size)]
-            result.append(ids)
-        return result
+        # Special tokens keep their case.
+        split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts)]
+        if new := set().union(*split) - self._number.keys():
+            self._learn(new)
+        return [np.append(self._known_ids(words)[0], np.uint32(last)) for words in split]
 
 
 @lru_cache(maxsize=None)
