@@ -2,21 +2,20 @@
 
 Each job function takes a session and the folder holding the input tables.
 :class:`Inputs` builds what the jobs share: the derived dimensions (zone
-labels, county population, canonical names) and the clean facts (demand,
-supply). Each is materialised once in the shared checkpoint folder, so later
-joins read a short lineage, dimensions can be broadcast after a size check,
-and the rollups of one session read the clean facts instead of rebuilding
-them from the raw deliveries.
+labels, county population, canonical names) and the clean demand fact, which
+sums up the raw deliveries. These are materialised once in the shared
+checkpoint folder. The supply fact has a row for every delivered one, so it is
+not copied: its rollups scan the columns they need.
 """
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from talentgrid.operators.checks import materialize, materialize_table
+from talentgrid.operators.checks import materialize_table
 from talentgrid.plans import demand as demand_plans
 from talentgrid.plans import population as pop_plans
 from talentgrid.plans import supply as supply_plans
@@ -33,21 +32,14 @@ DEMAND_INPUTS = LABEL_INPUTS + ("postings", "occupations", "county_population")
 SUPPLY_INPUTS = LABEL_INPUTS + ("completions",)
 
 
-def _file_signature(root: str, names: tuple[str, ...]) -> tuple | None:
-    """Identity of the input files, or None when they are not on a local file system."""
-    entries = []
-    for name in names:
-        path = table_path(root, name)
-        if path.startswith("file:"):
-            path = path[len("file:"):]
-        if "://" in path or not os.path.exists(path):
-            return None
-        files = ([os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs]
-                 if os.path.isdir(path) else [path])
-        for f in files:
-            st = os.stat(f)
-            entries.append((f, st.st_size, st.st_mtime_ns))
-    return tuple(sorted(entries))
+def _file_signature(spark: SparkSession, root: str, names: tuple[str, ...]) -> tuple:
+    """Identity of the input files: how many there are, and a digest of their paths, sizes and times.
+
+    Spark lists them (their content is not read), so any store that it can read will do.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, name) for name in names]))
+    return tuple(files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
 
 
 class Inputs:
@@ -59,21 +51,15 @@ class Inputs:
     def table(self, name: str, ordered: bool = False) -> DataFrame:
         return self.tables(name, ordered=ordered)
 
-    def shared(self, what: str, inputs: tuple[str, ...], build, fact: bool = False) -> DataFrame:
+    def shared(self, what: str, inputs: tuple[str, ...], build) -> DataFrame:
         """``build()`` materialised once per session and unchanged input files.
 
-        Dimensions are checkpointed; facts (``fact=True``) are written as
-        Parquet so later reads keep column pruning and filter push-down.
+        The copy is Parquet, so later reads prune columns, push filters down
+        and know its size, by which Spark chooses how to join it.
         """
-        def make():
-            return materialize_table(build(), what) if fact else materialize(build())
-
-        sig = _file_signature(self.root, inputs)
-        if sig is None:
-            return make()
-        key = (self.spark.sparkContext.applicationId, what, os.path.abspath(self.root), sig)
+        key = (self.spark.sparkContext.applicationId, what, self.root, _file_signature(self.spark, self.root, inputs))
         if key not in _SHARED:
-            _SHARED[key] = make()
+            _SHARED[key] = materialize_table(build(), what)
         return _SHARED[key]
 
     def published_by_key(self, what: str, inputs: tuple[str, ...], df: DataFrame, key: str) -> str:
@@ -81,17 +67,12 @@ class Inputs:
         from talentgrid.session import run_folder
         from talentgrid.sinks.writers import write_partitioned
 
-        def make():
+        cache_key = (self.spark.sparkContext.applicationId, what, self.root,
+                     _file_signature(self.spark, self.root, inputs))
+        if cache_key not in _SHARED:
             path = f"{run_folder(self.spark, what)}/by_key"
             write_partitioned(df, path, key, compression="snappy")
-            return path
-
-        sig = _file_signature(self.root, inputs)
-        if sig is None:
-            return make()
-        cache_key = (self.spark.sparkContext.applicationId, what, os.path.abspath(self.root), sig)
-        if cache_key not in _SHARED:
-            _SHARED[cache_key] = make()
+            _SHARED[cache_key] = path
         return _SHARED[cache_key]
 
     # -- zones ---------------------------------------------------------------
@@ -146,7 +127,7 @@ class Inputs:
     def demand(self) -> DataFrame:
         """The clean demand fact, written once per session and read by every demand rollup."""
         return self.shared("demand", DEMAND_INPUTS, lambda: demand_plans.build_demand(
-            self.table("postings"), self.labels, self.table("occupations"), self.population), fact=True)
+            self.table("postings"), self.labels, self.table("occupations"), self.population))
 
     @cached_property
     def demand_table(self) -> DataFrame:
@@ -171,8 +152,8 @@ class Inputs:
     @cached_property
     def supply_rows(self) -> DataFrame:
         """build_supply rows plus ``ord`` and ``countycd`` for order-sensitive rollups."""
-        return self.shared("supply_rows", SUPPLY_INPUTS, lambda: supply_plans.build_supply(
-            self.completions, self.canonical_names, self.labels, keep=("ord", "countycd")), fact=True)
+        return supply_plans.build_supply(self.completions, self.canonical_names, self.labels,
+                                         keep=("ord", "countycd"))
 
     @cached_property
     def supply(self) -> DataFrame:

@@ -7,11 +7,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from talentgrid.jobs.context import Inputs
+from talentgrid.jobs.context import DEMAND_INPUTS, Inputs
 from talentgrid.operators.table_ops import metric_profile, smart_search, table_page as page_of
 from talentgrid.plans import demand as plans
 from talentgrid.session import run_folder, unique_name
-from talentgrid.sinks.writers import profile, publish_table, write_csv, write_partitioned, write_snapshot
+from talentgrid.sinks.writers import (profile, publish_table, read_partition, write_csv, write_partitioned,
+                                      write_snapshot)
 from talentgrid.sources.datasets import read_partitioned_dataset
 
 log = logging.getLogger(__name__)
@@ -130,6 +131,12 @@ def publish_demand_table(spark: SparkSession, root: str) -> DataFrame:
     return published
 
 
+def _published_zone(inputs: Inputs, label: str | None) -> DataFrame:
+    """One zone's rows, from its own folder of the demand data set that the session publishes once."""
+    dataset = inputs.published_by_key("demand_by_zone", DEMAND_INPUTS, inputs.demand, "cz_label")
+    return read_partition(inputs.spark, dataset, inputs.demand.schema, "cz_label", label)
+
+
 def zone_drilldown_lookup(spark: SparkSession, root: str, label: str | None = None,
                           year: int = 2022) -> DataFrame:
     """Published demand rows of one zone label and year (default: the zone of county 47093)."""
@@ -137,9 +144,7 @@ def zone_drilldown_lookup(spark: SparkSession, root: str, label: str | None = No
     if label is None:
         hit = inputs.labels.filter(F.col("county") == 47093).select("cz_label").first()
         label = hit[0] if hit else None
-    published, _ = _published_demand(spark, root)
-    return published.filter((F.col("cz_label") == F.lit(label)) & (F.col("year") == year)).select(
-        *plans.DEMAND_COLUMNS)
+    return _published_zone(inputs, label).filter(F.col("year") == year).select(*plans.DEMAND_COLUMNS)
 
 
 def demand_profile(spark: SparkSession, root: str) -> DataFrame:
@@ -150,10 +155,9 @@ def demand_profile(spark: SparkSession, root: str) -> DataFrame:
 def industry_indicator_pivot(spark: SparkSession, root: str) -> DataFrame:
     """One 0/1 column per industry for each listed target occupation."""
     inputs = Inputs(spark, root)
-    groups = inputs.table("occupation_groups")
-    industries = plans.occupation_industries(inputs.table("occupations"), groups)
+    industries = plans.occupation_industries(inputs.table("occupations"), inputs.table("occupation_industries"))
     # The industry list is a small dimension; its names become column names.
-    values = sorted(r["group_name"] for r in groups.select("group_name").distinct().collect())
+    values = sorted(r[0] for r in industries.select("industry").na.drop().distinct().collect())
     return plans.industry_indicator_pivot(industries, values)
 
 
@@ -167,13 +171,8 @@ def zone_trend_for_label(spark: SparkSession, root: str, label: str | None = Non
 
     The default label is the zone label of county 47093.
     """
-    from talentgrid.jobs.context import DEMAND_INPUTS
-    from talentgrid.sinks.writers import read_partition
-
     inputs = Inputs(spark, root)
     if label is None:
         hit = inputs.labels.filter(F.col("county") == 47093).select("cz_label").first()
         label = hit[0] if hit else None
-    dataset = inputs.published_by_key("demand_by_zone", DEMAND_INPUTS, inputs.demand, "cz_label")
-    rows = read_partition(spark, dataset, inputs.demand.schema, "cz_label", label)
-    return plans.zone_trend(rows)
+    return plans.zone_trend(_published_zone(inputs, label))

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.jobs.context import Inputs
-from talentgrid.operators.joins import small_side
 from talentgrid.plans import geometry as geo
 from talentgrid.plans import supply as supply_plans
 from talentgrid.session import run_folder
@@ -34,8 +33,8 @@ def zone_map_classes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _zone_features(inputs: Inputs) -> DataFrame:
-    shapes = geo.lonlat_geometry(geo.clean_rings(inputs.table("zone_shapes")))
-    metrics = small_side(inputs.zone_year_metrics)
+    shapes = geo.zone_geometry(inputs.table("zone_shapes"))
+    metrics = inputs.zone_year_metrics
     return geo.zone_layer_features(metrics, shapes)
 
 
@@ -74,7 +73,7 @@ def _institution_points(inputs: Inputs) -> DataFrame:
 def institution_layer(spark: SparkSession, root: str) -> DataFrame:
     """Institution points per year; also one GeoJSON point collection per year."""
     points = _institution_points(Inputs(spark, root))
-    props = ["year", "unitid", "instnm", "cz_label", "inst_cmplt_tot", "inst_green_cmplt_tot",
+    props = ["year", "unitid", "instnm", "county", "cz_label", "inst_cmplt_tot", "inst_green_cmplt_tot",
              "inst_perc_green_tot", "symbol_size"]
     feats = points.select(
         "year", F.concat_ws("/", "unitid", "county", "lon", "lat").alias("_order"),
@@ -84,6 +83,11 @@ def institution_layer(spark: SparkSession, root: str) -> DataFrame:
     return points
 
 
+def institution_share_bands(spark: SparkSession, root: str) -> DataFrame:
+    """The legend band of every institution point by its share of target completions."""
+    return supply_plans.share_bands(_institution_points(Inputs(spark, root)))
+
+
 def institution_popup_fields(spark: SparkSession, root: str) -> DataFrame:
     """Display strings for institution pop-ups."""
     return supply_plans.popup_fields(_institution_points(Inputs(spark, root)))

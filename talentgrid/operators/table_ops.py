@@ -36,15 +36,15 @@ def smart_search(df: DataFrame, term: str, columns: list[str], regex: bool = Fal
     Words are split at white space and may match in any order. With
     ``regex`` each word is a regular expression instead of a substring.
     """
-    words = [w.lower() for w in re.split(r"\s+", term.strip()) if w]
+    words = [w for w in re.split(r"\s+", term.strip()) if w]
     if not words:
         return df
     cond = None
     for word in words:
         if regex:
-            hit = [F.lower(F.col(c)).rlike(word) for c in columns]
+            hit = [F.coalesce(F.col(c).rlike(f"(?i){word}"), F.lit(False)) for c in columns]
         else:
-            hit = [F.coalesce(F.lower(F.col(c)).contains(word), F.lit(False)) for c in columns]
+            hit = [F.coalesce(F.lower(F.col(c)).contains(word.lower()), F.lit(False)) for c in columns]
         any_col = hit[0]
         for h in hit[1:]:
             any_col = any_col | h

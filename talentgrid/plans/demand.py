@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from talentgrid.functions.expressions import ratio_if_positive, soc_major_group, sum0, sum0_when
 from talentgrid.operators.checks import require_unique
-from talentgrid.operators.joins import small_side
 
 DEMAND_COLUMNS = ["cz_label", "year", "soc", "mean_population", "total_job_postings",
                   "soc_title", "ed_req", "target"]
@@ -67,8 +66,8 @@ def build_demand(postings: DataFrame, labels: DataFrame, occupations: DataFrame,
     """
     facts = known_county_postings(postings).select(
         "county", "year", F.col("soc_code").alias("soc"), "job_posting_count")
-    county_zone = small_side(labels.select("county", "cz"))
-    county_pop = small_side(population.select("county", "year", "population"))
+    county_zone = labels.select("county", "cz")
+    county_pop = population.select("county", "year", "population")
     rolled = (
         facts.join(county_zone, "county", "inner")
         .join(county_pop, ["county", "year"], "left")
@@ -76,8 +75,8 @@ def build_demand(postings: DataFrame, labels: DataFrame, occupations: DataFrame,
         .agg(F.avg("population").alias("mean_population"),
              sum0("job_posting_count").alias("total_job_postings"))
     )
-    zone_label = small_side(labels.select("cz", "cz_label").distinct())
-    attrs = small_side(occupation_attributes(occupations))
+    zone_label = labels.select("cz", "cz_label").distinct()
+    attrs = occupation_attributes(occupations)
     return (
         rolled.join(zone_label, "cz", "inner")
         .join(attrs, "soc", "left")
@@ -230,16 +229,10 @@ def snake_name(text: str) -> str:
     return re.sub(r"[^0-9a-z]+", "_", text.lower()).strip("_")
 
 
-def occupation_industries(occupations: DataFrame, groups: DataFrame) -> DataFrame:
-    """(soc, industry) for each listed occupation.
-
-    The occupation list carries no industry column here, so an occupation's
-    industry is its major occupation group (two-digit code).
-    """
-    return (occupations.select("soc").distinct()
-            .withColumn("code", soc_major_group("soc"))
-            .join(F.broadcast(groups), "code", "left")
-            .select("soc", F.col("group_name").alias("industry")))
+def occupation_industries(occupations: DataFrame, industries: DataFrame) -> DataFrame:
+    """(soc, industry) for each listed occupation; NULL for those without an industry."""
+    return (occupations.select("soc").filter("soc IS NOT NULL").distinct()
+            .join(industries.select("soc", "industry").distinct(), "soc", "left"))
 
 
 def industry_indicator_pivot(industries: DataFrame, values: list[str], prefix: str = "industry_") -> DataFrame:

@@ -57,12 +57,12 @@ def _shoelace(ring: Column) -> Column:
 def _clean(ring: Column) -> Column:
     """First two ordinates, consecutive repeats dropped, closed."""
     flat = F.transform(ring, lambda v: F.slice(v, 1, 2))
-    previous = F.concat(F.array(F.lit(None).cast("array<double>")), F.slice(flat, 1, F.size(flat) - 1))
+    previous = F.concat(F.array(F.lit(None).cast("array<double>")), F.slice(flat, 1, F.greatest(F.size(flat) - 1, F.lit(0))))
     kept = F.filter(F.arrays_zip(flat.alias("v"), previous.alias("p")),
                     lambda z: z["p"].isNull() | (z["v"] != z["p"]))
     deduped = F.transform(kept, lambda z: z["v"])
-    return F.when(F.element_at(deduped, 1) != F.element_at(deduped, -1),
-                  F.concat(deduped, F.array(F.element_at(deduped, 1)))).otherwise(deduped)
+    first, last = F.try_element_at(deduped, F.lit(1)), F.try_element_at(deduped, F.lit(-1))
+    return F.when(first != last, F.concat(deduped, F.array(first))).otherwise(deduped)
 
 
 def _edges(cleaned: DataFrame) -> DataFrame:
@@ -218,6 +218,14 @@ def zone_map_classes(metrics: DataFrame, breaks: dict[str, list[float]] = MAP_BR
         "rate_class", label_of(F.col("rate_class"), r).alias("rate_label"))
 
 
+def zone_geometry(shapes: DataFrame) -> DataFrame:
+    """(cz20, geometry) of every zone in ``shapes``; empty if no ring of the zone is left after cleaning."""
+    left = lonlat_geometry(clean_rings(shapes))
+    none = F.array().cast(left.schema["geometry"].dataType)
+    return (shapes.select("cz20").distinct().join(left, "cz20", "left")
+            .select("cz20", F.coalesce("geometry", none).alias("geometry")))
+
+
 def zone_layer_features(metrics: DataFrame, geometry: DataFrame) -> DataFrame:
     """Zone-year metrics with the zone's cleaned lon/lat geometry, repeated per year."""
     return (

@@ -20,7 +20,6 @@ from talentgrid.functions.expressions import (
     sum0,
     trim_unicode,
 )
-from talentgrid.operators.joins import small_side
 
 SUPPLY_COLUMNS = [
     "instnm", "unitid", "target_ind", "year", "state", "tribal", "rural", "cip", "ciptitle",
@@ -59,9 +58,9 @@ def build_supply(completions: DataFrame, canonical: DataFrame, labels: DataFrame
     (such as ``ord`` for order-sensitive rollups).
     """
     names = canonical.select("unitid", F.col("instnm").alias("_canonical"))
-    zone_labels = small_side(labels.select(F.col("county").alias("countycd"), "cz_label"))
+    zone_labels = labels.select(F.col("county").alias("countycd"), "cz_label")
     joined = (
-        completions.join(small_side(names), "unitid", "left")
+        completions.join(names, "unitid", "left")
         .join(zone_labels, "countycd", "left")
     )
     out = [
@@ -78,8 +77,8 @@ def build_supply(completions: DataFrame, canonical: DataFrame, labels: DataFrame
 
 def _with_canonical_and_label(completions: DataFrame, canonical: DataFrame, labels: DataFrame) -> DataFrame:
     names = canonical.select("unitid", F.col("instnm").alias("_canonical"))
-    zone_labels = small_side(labels.select(F.col("county").alias("countycd"), "cz_label"))
-    return (completions.join(small_side(names), "unitid", "left")
+    zone_labels = labels.select(F.col("county").alias("countycd"), "cz_label")
+    return (completions.join(names, "unitid", "left")
             .drop("instnm").withColumnRenamed("_canonical", "instnm")
             .join(zone_labels, "countycd", "left"))
 
@@ -100,7 +99,7 @@ def institution_year_summary(completions: DataFrame, canonical: DataFrame, label
         sum0("cmplt_tot").alias("inst_cmplt_tot"),
         sum0(target).alias("inst_target_cmplt_tot"),
     )
-    zone_labels = small_side(labels.select(F.col("county").alias("_county"), "cz_label"))
+    zone_labels = labels.select(F.col("county").alias("_county"), "cz_label")
     return agg.join(zone_labels, "_county", "left").select(
         "year", "unitid", "instnm", "cz_label", "latitude", "longitud", "inst_cmplt_tot",
         "inst_target_cmplt_tot",
@@ -115,14 +114,14 @@ def institution_location_summary(completions: DataFrame, canonical: DataFrame, l
     """
     names = canonical.select("unitid", F.col("instnm").alias("_canonical"))
     rows = (completions.filter(F.col("countycd") != sentinel_county)
-            .join(small_side(names), "unitid", "left"))
+            .join(names, "unitid", "left"))
     target = F.col("cmplt_tot") * F.col("target_relevant")
     agg = rows.groupBy("year", "unitid", F.col("_canonical").alias("instnm"),
                        F.col("countycd").alias("county"), "latitude", "longitud").agg(
         sum0("cmplt_tot").alias("inst_cmplt_tot"),
         sum0(target).alias("inst_target_cmplt_tot"),
     )
-    zone_labels = small_side(labels.select("county", "cz_label"))
+    zone_labels = labels.select("county", "cz_label")
     return agg.join(zone_labels, "county", "left").select(
         "year", "unitid", "instnm", "county", "latitude", "longitud", "inst_cmplt_tot",
         "inst_target_cmplt_tot",
@@ -164,7 +163,7 @@ def supply_table(supply_rows: DataFrame, labels: DataFrame) -> DataFrame:
         first_by_order("tribal", "ord").alias("_tribal"),
         first_by_order("countycd", "ord").alias("_county"),
     )
-    zone_labels = small_side(labels.select(F.col("county").alias("_county"), "cz_label"))
+    zone_labels = labels.select(F.col("county").alias("_county"), "cz_label")
     return agg.join(zone_labels, "_county", "left").select(
         "instnm", "year", "tot_completions", "tot_target_completions", "first_students_enrolled",
         flag_label("_rural", "Rural", "Non-rural").alias("rural"),
@@ -285,3 +284,16 @@ def popup_fields(points: DataFrame) -> DataFrame:
         F.format_number("inst_cmplt_tot", 0).alias("completions_text"),
         F.format_number("inst_green_cmplt_tot", 0).alias("target_text"),
         F.when(pct.isNotNull(), F.format_string("%.1f%%", pct)).alias("share_text"))
+
+
+SHARE_BREAKS = (0.25, 0.5, 0.75)
+SHARE_LABELS = ("Low < 25%", "25% – 50%", "50% – 75%", "≥ 75%")
+
+
+def share_bands(points: DataFrame) -> DataFrame:
+    """Legend band (0 to 3) and its text for every institution point; a share on a break is in the higher band."""
+    share = F.col("inst_perc_green_tot")
+    band = sum((share >= b).cast("int") for b in SHARE_BREAKS)
+    return points.select(
+        "year", "unitid", "county", "lon", "lat", "inst_perc_green_tot", band.alias("share_band"),
+        F.get(F.array(*map(F.lit, SHARE_LABELS)), band).alias("band_label"))

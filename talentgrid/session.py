@@ -58,6 +58,8 @@ def workspace(spark: SparkSession) -> str:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
     local = tempfile.mkdtemp(prefix="talentgrid-")
     spark.sparkContext.setCheckpointDir(local)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -19,11 +19,10 @@ _FEATURE = T.StructType([
 
 
 def _features_from_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Features of files that hold one feature per line (as this library writes them)."""
+    """Features of files that hold one feature per line (as this library writes them), whatever their spacing."""
     lines = spark.read.option("recursiveFileLookup", True).text(path)
-    text = F.regexp_replace(F.col("value"), r"^\s*,", "")
-    return (lines.select(text.alias("t")).filter(F.col("t").startswith('{"type":"Feature"'))
-            .select(F.from_json("t", _FEATURE).alias("f")).select("f.*"))
+    text = F.regexp_replace(F.col("value"), r"^\s*,|,\s*$", "")
+    return lines.select(F.from_json(text, _FEATURE).alias("f")).select("f.*").filter(F.col("type") == "Feature")
 
 
 def _features_from_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -34,13 +33,17 @@ def _features_from_documents(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_boundaries(spark: SparkSession, path: str, id_property: str = "cz20",
-                    one_feature_per_line: bool = True) -> DataFrame:
+                    one_feature_per_line: bool = False) -> DataFrame:
     """One row per feature: (cz20 int, geometry as polygon/ring/vertex/ordinate arrays).
 
     Coordinates are read as text and parsed by geometry type, so Polygon and
     MultiPolygon features (arrays of different depth) share one column.
+    ``one_feature_per_line`` lets Spark split large files that are laid out so.
+    Raises ``ValueError`` if there is no feature.
     """
     feats = (_features_from_lines if one_feature_per_line else _features_from_documents)(spark, path)
+    if feats.isEmpty():
+        raise ValueError(f"no GeoJSON features in {path}")
     coords = F.col("geometry.coordinates")
     geometry = (F.when(F.col("geometry.type") == "MultiPolygon", F.from_json(coords, GEOMETRY))
                 .when(F.col("geometry.type") == "Polygon",

@@ -11,30 +11,31 @@ window ordering inside hash aggregation and code generation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from talentgrid.operators.checks import materialize_table
+
 _ROW_BITS = 40
 
 
 def with_stored_order(df: DataFrame, name: str = "ord") -> DataFrame:
     """Add ``name``: the row's stored position, increasing in delivery order.
 
-    ``df`` must come straight from a file scan. Only the list of input
-    files, not any row, is handled on the driver.
+    ``df`` must come straight from a file scan.
     """
     meta = df.select("*", F.col("_metadata.row_index").alias("_row"),
                      F.col("_metadata.file_path").alias("_file"))
-    files = sorted(df.inputFiles())
-    if len(files) <= 1:
+    if len(df.inputFiles()) <= 1:
         return meta.withColumn(name, F.col("_row")).drop("_row", "_file")
-    ranks = df.sparkSession.createDataFrame(
-        [(f, i) for i, f in enumerate(files)], "_file string, _file_rank long"
-    )
-    joined = meta.join(F.broadcast(ranks), "_file", "left")
+    # The files are ranked by the very paths that the rows carry: other listings write them differently.
+    ranks = materialize_table(
+        df.select(F.col("_metadata.file_path").alias("_file")).distinct()
+        .withColumn("_file_rank", F.row_number().over(Window.orderBy("_file")).cast("long")), "file_order")
+    joined = meta.join(ranks, "_file")
     return (
         joined.withColumn(
             name,
-            F.shiftleft(F.coalesce(F.col("_file_rank"), F.lit(len(files))), _ROW_BITS) + F.col("_row"),
+            F.shiftleft("_file_rank", _ROW_BITS) + F.col("_row"),
         ).drop("_row", "_file", "_file_rank")
     )

@@ -29,6 +29,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "cities": _schema(("city", _S), ("state_name", _S), ("county_fips", _S), ("population", _L)),
     "county_population": _schema(("geoid", _S), ("year", _I), ("estimate", _L), ("moe", _D)),
     "occupations": _schema(("soc", _S), ("soc2018title", _S), ("entryedlevel", _S)),
+    "occupation_industries": _schema(("soc", _S), ("industry", _S)),
     "occupation_groups": _schema(("code", _S), ("group_name", _S)),
     "value_labels": _schema(("variable", _S), ("code", _I), ("label", _S)),
     "zone_shapes": _schema(("cz20", _I), ("geometry", GEOMETRY)),

@@ -18,13 +18,12 @@ def copied_tables(small_root):
     return folder
 
 
-def test_signature_changes_when_an_input_file_changes(copied_tables):
-    before = _file_signature(copied_tables, LABEL_INPUTS)
-    assert before is not None
+def test_signature_changes_when_an_input_file_changes(spark, copied_tables):
+    before = _file_signature(spark, copied_tables, LABEL_INPUTS)
     path = os.path.join(copied_tables, "cities.parquet")
     time.sleep(0.01)
     os.utime(path, None)
-    assert _file_signature(copied_tables, LABEL_INPUTS) != before
+    assert _file_signature(spark, copied_tables, LABEL_INPUTS) != before
 
 
 def test_labels_reused_only_while_inputs_are_unchanged(spark, copied_tables):
@@ -37,5 +36,6 @@ def test_labels_reused_only_while_inputs_are_unchanged(spark, copied_tables):
     assert sorted(map(tuple, rebuilt.collect())) == sorted(map(tuple, first.collect()))
 
 
-def test_remote_paths_are_not_cached():
-    assert _file_signature("hdfs://namenode/tables", LABEL_INPUTS) is None
+def test_signature_is_the_same_for_a_path_and_its_uri(spark, copied_tables):
+    assert (_file_signature(spark, copied_tables, LABEL_INPUTS)
+            == _file_signature(spark, f"file://{copied_tables}", LABEL_INPUTS))

@@ -37,7 +37,7 @@ def test_partitioned_keys_survive_long_and_odd_values(spark):
     one = read_partition(spark, path, df.schema, "cz_label", long_label)
     assert [r.n for r in one.collect()] == [1]
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partition" in plan.lower()
+    assert "PartitionFilters: [isnotnull(part_key" in plan
 
 
 def test_publish_table_clusters_and_analyzes(spark):

@@ -53,7 +53,8 @@ def test_demand_rollups_conserve_totals(spark, odd):
     maps.institution_popup_fields,
 ])
 def test_jobs_run_on_odd_tables(spark, odd, job):
-    assert job(spark, odd).count() >= 0
+    rows = job(spark, odd)
+    assert rows.count() > 0 and len(set(rows.columns)) == len(rows.columns)
 
 
 def test_no_python_udfs_in_relational_plans(spark, odd):

@@ -23,16 +23,15 @@ def test_published_demand_table_round_trips_build_demand(spark, small_root):
 
 def test_industry_pivot_matches_python(spark, small_root):
     inputs = Inputs(spark, small_root)
-    groups = {r.code: r.group_name for r in inputs.table("occupation_groups").collect()}
-    codes = {r.soc for r in inputs.table("occupations").collect()}
-    pivot = {r.soc: r for r in demand.industry_indicator_pivot(spark, small_root).collect()}
+    industries = {}
+    for r in inputs.table("occupation_industries").collect():
+        industries.setdefault(r.soc, set()).add(r.industry)
+    codes = {r.soc for r in inputs.table("occupations").collect()} - {None}
+    pivot = {r.soc: r.asDict() for r in demand.industry_indicator_pivot(spark, small_root).collect()}
     assert set(pivot) == codes
     for soc in codes:
-        digits = "".join(ch for ch in soc if ch.isdigit()).rjust(6, "0")[:2]
-        row = pivot[soc].asDict()
-        flags = {k: v for k, v in row.items() if k != "soc"}
-        want = demand_plans.snake_name(groups[digits]) if digits in groups else None
-        assert {k for k, v in flags.items() if v == 1} == ({"industry_" + want} if want else set())
+        want = {"industry_" + demand_plans.snake_name(i) for i in industries.get(soc, set()) if i}
+        assert {k for k, v in pivot[soc].items() if k != "soc" and v == 1} == want
 
 
 def test_outline_edges_match_python_count(spark, small_root):
