@@ -11,7 +11,6 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +26,7 @@ CLASSES = 16
 # A piece stays whole when a sequence full of its like would waste no more than this part.
 TOLERATED_WASTE = 0.02
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -67,9 +66,9 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         marked = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
         plain = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}) - self._number.keys())
-        found = [e.ids for e in self._tokenizer.encode_batch([w.decode() for w in plain], add_special_tokens=False)]
-        size = np.fromiter(map(len, found), np.int64, len(found))
-        self._remember(plain, np.fromiter(chain.from_iterable(found), np.uint32, size.sum()), size)
+        if plain:
+            found = self._tokenizer.encode([w.decode() for w in plain], is_pretokenized=True, add_special_tokens=False)
+            self._remember(plain, np.array(found.ids, np.uint32), np.bincount(found.word_ids, minlength=len(plain)))
         ids, size = self._known_ids([part for w in marked for part in (w[:-1], w[-1:])])
         self._remember(marked, ids, size.reshape(-1, 2).sum(axis=1))
 
