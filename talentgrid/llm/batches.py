@@ -8,7 +8,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at a time, so that the memory of a task does not depend on the length of its documents.
-CHUNK_BYTES = 4_000_000
+CHUNK_BYTES = 2_000_000
 
 
 def text_bytes(column: pa.Array) -> list[bytes | None]:

@@ -26,7 +26,7 @@ CLASSES = 16
 # A piece stays whole when a sequence full of its like would waste no more than this part.
 TOLERATED_WASTE = 0.02
 # Words whose ids a task remembers.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 800_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])

@@ -304,8 +304,10 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     rows without a doc_id stay.
     """
     found = materialize_table(near_duplicates(docs, words, percent), "near_duplicates")
-    others = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    repeated = found.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1").select("doc_id")
+    # Written first, so that Spark knows how small they are before it decides to shuffle the texts.
+    others = materialize_table(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
+    repeated = materialize_table(found.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1")
+                                 .select("doc_id"), "repeated_ids")
     left = docs.join(others, "doc_id", "left_anti")
     once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
