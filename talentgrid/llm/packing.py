@@ -9,7 +9,7 @@ Documents may be cut, and are cut at lengths that fill their class.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -25,8 +25,8 @@ END_OF_DOCUMENT = 1
 CLASSES = 16
 # A piece stays whole when a sequence full of its like would waste no more than this part.
 TOLERATED_WASTE = 0.02
-# Words whose ids a task remembers.
-REMEMBERED_WORDS = 800_000
+# Words whose ids a worker process remembers, about 200 bytes each.
+REMEMBERED_WORDS = 1_200_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])
@@ -83,6 +83,12 @@ class WordTokenizer:
         return [np.append(self._known_ids(words)[0], np.uint32(last)) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """The tokenizer of this worker process; it still knows the words of the process's earlier tasks."""
+    return WordTokenizer(path)
+
+
 @lru_cache(maxsize=None)
 def cut(length: int, capacity: int = CAPACITY) -> tuple[int, ...]:
     """Lengths of the pieces into which a rest of ``length`` < capacity ids is cut.
@@ -175,10 +181,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer = HarmonicPacker(TaskContext.get().partitionId() << 36, capacity)
-        tokenize: Callable | None = None
         for batch in chunks(batches):
-            tokenize = tokenize or WordTokenizer(tokenizer_path)
-            tokens = tokenize(text_bytes(batch.column("text")), END_OF_DOCUMENT)
+            tokens = word_tokenizer(tokenizer_path)(text_bytes(batch.column("text")), END_OF_DOCUMENT)
             rows = [row for doc_id, ids in zip(batch.column("doc_id").to_pylist(), tokens, strict=True)
                     for row in packer.add(doc_id, ids)]
             if rows:
