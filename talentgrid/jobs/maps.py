@@ -9,7 +9,7 @@ from talentgrid.jobs.context import Inputs
 from talentgrid.plans import geometry as geo
 from talentgrid.plans import supply as supply_plans
 from talentgrid.session import run_folder
-from talentgrid.sinks.geojson import feature_json, write_feature_collections
+from talentgrid.sinks.geojson import feature_json, write_feature_collections, write_feature_lines
 
 
 def reproject_boundaries(spark: SparkSession, root: str) -> DataFrame:
@@ -71,15 +71,13 @@ def _institution_points(inputs: Inputs) -> DataFrame:
 
 
 def institution_layer(spark: SparkSession, root: str) -> DataFrame:
-    """Institution points per year; also one GeoJSON point collection per year."""
+    """Institution points per year, also written as GeoJSON: a folder per year, one feature a line."""
     points = _institution_points(Inputs(spark, root))
     props = ["year", "unitid", "instnm", "county", "cz_label", "inst_cmplt_tot", "inst_green_cmplt_tot",
              "inst_perc_green_tot", "symbol_size"]
     feats = points.select(
-        "year", F.concat_ws("/", "unitid", "county", "lon", "lat").alias("_order"),
-        feature_json("Point", F.array("lon", "lat"), props).alias("feature"))
-    write_feature_collections(feats, f"{run_folder(spark, 'institution_layer')}/geojson", "year",
-                              order="_order")
+        "year", feature_json("Point", F.array("lon", "lat"), props).alias("feature"))
+    write_feature_lines(feats, f"{run_folder(spark, 'institution_layer')}/geojson", "year")
     return points
 
 

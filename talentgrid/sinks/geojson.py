@@ -1,8 +1,9 @@
-"""GeoJSON feature collections, one per key value (such as one per year).
+"""GeoJSON features, grouped by a key (such as the year).
 
-Each collection is written by one task as a text file: an opening line, one
+Collections of bounded size are single documents: each collection is written by one task as a text file: an opening line, one
 feature per line and a closing line, so it parses as a single GeoJSON
-document while readers can still split it by line. Features are serialised
+document while readers can still split it by line. Layers that grow with the
+data are written as lines of features, in as many files as they need. Features are serialised
 with ``to_json`` on the executors; nothing passes through the driver.
 """
 
@@ -55,3 +56,12 @@ def write_feature_collections(features: DataFrame, path: str, key: str, feature:
     (exploded.repartition(key).sortWithinPartitions(key, "pos").select(key, "value")
      .write.partitionBy(key).text(path))
     return path
+
+
+def write_feature_lines(features: DataFrame, path: str, key: str, feature: str = "feature") -> str:
+    """Write newline-delimited GeoJSON, one feature a line, under ``path/<key>=<value>/``.
+
+    A key with many features gets several files, written by as many tasks.
+    """
+    features.select(key, feature).hint("rebalance", key).write.partitionBy(key).text(path)
+    return path

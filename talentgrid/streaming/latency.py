@@ -1,92 +1,51 @@
 """Per-kind step-duration statistics kept up to date while events stream in.
 
 Events arrive in delivery order, so an END can come after later events and
-repeated rows arrive twice. A stateful operator keyed by (session, step,
-kind) keeps each step's smallest START and largest END timestamp. Whenever a
-step's duration first appears or changes it emits a correction (the previous
-duration, if any, and the new one); durations only ever grow, because the
-START can only get earlier and the END later. Each micro-batch folds its
-corrections into per-kind deltas (count, sum, maximum) written under the
-batch id; the current statistics are the sum of all batches' deltas.
-
-Exactly-once: Spark's checkpoint stores source offsets and operator state;
-a batch that is replayed after a failure writes its deltas again under a new
-attempt folder of the same batch id, and readers keep one attempt per batch.
+repeated rows arrive twice. Every micro-batch is reduced to one row per step
+that it touches, with the step's smallest START and largest END in the batch,
+and appended to a Parquet table. Readers combine a step's rows by the same
+minimum and maximum. So the stream keeps no state however late an event is,
+and a batch that is written again after a failure, even after a half-finished
+write, changes nothing.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from talentgrid.plans.eventlog import event_sides
 
-STATE_SCHEMA = "start_ms long, end_ms long, emitted_ms long"
-CORRECTION_SCHEMA = "kind string, previous_ms long, duration_ms long"
-
-
-def _fold_step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    start, end, emitted = state.get if state.exists else (None, None, None)
-    for pdf in batches:
-        starts = pdf.loc[pdf["side"] == "START", "timestamp"]
-        ends = pdf.loc[pdf["side"] == "END", "timestamp"]
-        if len(starts):
-            s = int(starts.min())
-            start = s if start is None else min(start, s)
-        if len(ends):
-            e = int(ends.max())
-            end = e if end is None else max(end, e)
-    duration = end - start if start is not None and end is not None else None
-    state.update((start, end, duration if duration is not None else emitted))
-    if duration is not None and duration != emitted:
-        yield pd.DataFrame({"kind": [key[2]], "previous_ms": [emitted], "duration_ms": [duration]},
-                           ).astype({"previous_ms": "Int64", "duration_ms": "int64"})
+STEP = ["session_id", "input_line_number", "kind"]
 
 
-def step_corrections(events: DataFrame) -> DataFrame:
-    """Streaming duration corrections per step from a streaming event DataFrame."""
-    sides = event_sides(events).select("session_id", "input_line_number", "timestamp", "kind", "side")
-    return sides.groupBy("session_id", "input_line_number", "kind").applyInPandasWithState(
-        _fold_step, outputStructType=CORRECTION_SCHEMA, stateStructType=STATE_SCHEMA,
-        outputMode="append", timeoutConf=GroupStateTimeout.NoTimeout)
-
-
-def _write_deltas(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        deltas = batch.groupBy("kind").agg(
-            F.count_if(F.col("previous_ms").isNull()).alias("dn"),
-            F.sum(F.col("duration_ms") - F.coalesce(F.col("previous_ms"), F.lit(0))).alias("dsum"),
-            F.max("duration_ms").alias("dmax"))
-        deltas.write.parquet(f"{out}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
-    return write
+def step_bounds(events: DataFrame) -> DataFrame:
+    """Smallest START and largest END timestamp of every step in ``events``; NULL where there is none."""
+    return event_sides(events).groupBy(*STEP).agg(
+        F.min(F.when(F.col("side") == "START", F.col("timestamp"))).alias("start_ms"),
+        F.max(F.when(F.col("side") == "END", F.col("timestamp"))).alias("end_ms"))
 
 
 def start_latency_stream(events: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream: corrections from ``events`` folded into deltas under ``out``."""
-    writer = (step_corrections(events).writeStream.foreachBatch(_write_deltas(out))
-              .option("checkpointLocation", checkpoint))
+    """Start the stream: the step bounds of each batch of ``events`` are appended to ``out``."""
+    def append(batch: DataFrame, batch_id: int) -> None:
+        step_bounds(batch).write.mode("append").parquet(out)
+
+    writer = events.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 
 
 def current_latency_stats(spark: SparkSession, out: str) -> DataFrame:
-    """Per-kind n, mean_ms and max_ms from all batches written so far."""
-    raw = spark.read.parquet(out).withColumn("_file", F.col("_metadata.file_path"))
-    # Keep one attempt per batch id (replays write identical deltas).
-    chosen = raw.groupBy("batch_id").agg(F.min("attempt").alias("attempt"))
-    deltas = raw.join(chosen, ["batch_id", "attempt"], "inner")
+    """Per-kind n, mean_ms and max_ms of the steps that have started and ended so far."""
+    duration = F.max("end_ms") - F.min("start_ms")
     return (
-        deltas.groupBy("kind")
-        .agg(F.sum("dn").alias("n"), F.sum("dsum").alias("_sum"), F.max("dmax").alias("max_ms"))
-        .filter(F.col("n") > 0)
-        .select("kind", F.col("n").cast("long").alias("n"),
-                (F.col("_sum") / F.col("n")).alias("mean_ms"), F.col("max_ms").cast("long").alias("max_ms"))
+        spark.read.parquet(out).groupBy(*STEP).agg(duration.alias("duration_ms"))
+        .filter(F.col("duration_ms").isNotNull())
+        .groupBy("kind")
+        .agg(F.count("*").alias("n"), F.avg("duration_ms").alias("mean_ms"),
+             F.max("duration_ms").cast("long").alias("max_ms"))
     )

@@ -1,11 +1,11 @@
-"""Streaming step statistics: restart neither loses nor double-counts events."""
+"""Streaming step statistics: restarts and repeated writes neither lose nor double-count events."""
 
 import random
 import tempfile
 
 from talentgrid.plans import eventlog
 from talentgrid.sources.session_logs import SESSION_LOG_SCHEMA
-from talentgrid.streaming.latency import current_latency_stats, start_latency_stream
+from talentgrid.streaming.latency import current_latency_stats, start_latency_stream, step_bounds
 
 
 def _events():
@@ -47,6 +47,9 @@ def test_stream_matches_batch_after_restart(spark):
         write(i)
     run()
     run()  # a restart with no new input changes nothing
+    # Part of a batch was written before a crash, and the whole batch again after it.
+    again = spark.createDataFrame(chunks[1], SESSION_LOG_SCHEMA)
+    step_bounds(again).limit(5).write.mode("append").parquet(f"{base}/out")
     got = {r.kind: (r.n, round(r.mean_ms, 9), r.max_ms) for r in current_latency_stats(spark, f"{base}/out").collect()}
     batch = eventlog.latency_summary_by_kind(eventlog.step_durations(
         spark.createDataFrame(rows, SESSION_LOG_SCHEMA)))
