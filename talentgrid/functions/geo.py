@@ -60,6 +60,19 @@ class Albers:
 US_ALBERS = Albers()
 
 
+def to_albers(lon: Column, lat: Column, proj: Albers = US_ALBERS) -> tuple[Column, Column]:
+    """Easting and northing in metres of a point in degrees (eq. 14-1 to 14-4 and 3-12)."""
+    n, c, rho0 = proj.constants
+    e, e2 = proj.e, proj.e2
+    s = F.sin(F.radians(lat))
+    q = (1 - e2) * (s / (1 - e2 * s * s) - F.log((1 - e * s) / (1 + e * s)) / (2 * e))
+    rho = F.sqrt(F.greatest(c - n * q, F.lit(0.0))) * (proj.a / n)
+    # Degrees from the central meridian, the shorter way round.
+    east = F.pmod(lon - proj.lon0 + 180, F.lit(360.0)) - 180
+    theta = F.radians(east) * n
+    return rho * F.sin(theta) + proj.false_easting, rho0 - rho * F.cos(theta) + proj.false_northing
+
+
 def albers_inverse(df: DataFrame, x: str, y: str, lon: str = "lon", lat: str = "lat",
                    proj: Albers = US_ALBERS, refinements: int = 1) -> DataFrame:
     """Add ``lon``/``lat`` degrees for easting ``x`` / northing ``y`` metres.

@@ -176,3 +176,27 @@ def zone_trend_for_label(spark: SparkSession, root: str, label: str | None = Non
         hit = inputs.labels.filter(F.col("county") == 47093).select("cz_label").first()
         label = hit[0] if hit else None
     return plans.zone_trend(_published_zone(inputs, label))
+
+
+def postings_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How many delivered postings reach the demand fact per year, and why the others do not."""
+    inputs = Inputs(spark, root)
+    return plans.postings_reconciliation(inputs.table("postings"), inputs.labels)
+
+
+def zone_specialisation(spark: SparkSession, root: str) -> DataFrame:
+    """Occupations by zone: share of the zone's postings against the national share."""
+    return plans.zone_specialisation(Inputs(spark, root).demand)
+
+
+def zone_peers(spark: SparkSession, root: str) -> DataFrame:
+    """For each zone, the ten zones with the most similar mix of occupations."""
+    return plans.zone_peers(zone_specialisation(spark, root))
+
+
+def chart_category_order(spark: SparkSession, root: str) -> DataFrame:
+    """Display order of award levels, education levels and occupations in the charts."""
+    inputs = Inputs(spark, root)
+    return plans.chart_category_order(inputs.table("value_labels").filter("variable = 'awlevel'"),
+                                      inputs.table("completions"), inputs.table("occupations", ordered=True),
+                                      plans.top_occupations(inputs.demand))

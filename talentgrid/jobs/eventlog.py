@@ -45,3 +45,8 @@ def session_summary(spark: SparkSession, root: str) -> DataFrame:
 def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Sessions active in each second of the load test."""
     return plans.concurrent_sessions(session_summary(spark, root))
+
+
+def latency_by_load(spark: SparkSession, root: str) -> DataFrame:
+    """Server-receive waits by the number of sessions active at once."""
+    return plans.latency_by_load(step_durations(spark, root), session_summary(spark, root))

@@ -89,3 +89,9 @@ def institution_share_bands(spark: SparkSession, root: str) -> DataFrame:
 def institution_popup_fields(spark: SparkSession, root: str) -> DataFrame:
     """Display strings for institution pop-ups."""
     return supply_plans.popup_fields(_institution_points(Inputs(spark, root)))
+
+
+def institution_zone_by_location(spark: SparkSession, root: str) -> DataFrame:
+    """The zone in which each institution lies by its coordinates, checked against its county's zone."""
+    inputs = Inputs(spark, root)
+    return geo.institution_zone_by_location(inputs.table("completions"), inputs.table("zone_shapes"), inputs.labels)

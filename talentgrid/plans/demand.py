@@ -9,6 +9,10 @@ holding a large share of the rows never reaches a single task un-combined.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -259,3 +263,93 @@ def zone_education_mix(demand: DataFrame, skip_year: int | None = 2025) -> DataF
     zone_year = Window.partitionBy("cz_label", "year")
     return per_level.withColumn(
         "share", ratio_if_positive(F.col("target_postings"), F.sum("target_postings").over(zone_year)))
+
+
+def postings_reconciliation(postings: DataFrame, labels: DataFrame) -> DataFrame:
+    """What becomes of the delivered postings, per year: rows, postings and share of each outcome.
+
+    A row counts under the first outcome that applies: 'no county name',
+    'unknown county', 'no zone' (its county has no label) or 'kept'.
+    """
+    labelled = labels.select("county").distinct().withColumn("labelled", F.lit(True))
+    outcome = (F.when(F.col("county_name").isNull(), "no county name")
+               .when(F.col("county_name").contains("Unknown"), "unknown county")
+               .when(F.col("labelled").isNull(), "no zone").otherwise("kept"))
+    found = (postings.join(labelled, "county", "left").groupBy("year", outcome.alias("outcome"))
+             .agg(F.count(F.lit(1)).alias("n_rows"), sum0("job_posting_count").alias("postings")))
+    total = F.sum("postings").over(Window.partitionBy("year"))
+    return found.withColumn("share", F.try_divide("postings", total))
+
+
+def zone_specialisation(demand: DataFrame, skip_year: int | None = 2025) -> DataFrame:
+    """Each zone's share of postings per occupation, beside the national share.
+
+    A ``quotient`` of the two above 1 means that the zone is specialised in
+    the occupation. Ratios by 0 are NULL.
+    """
+    rows = demand.filter(F.col("soc").isNotNull())
+    if skip_year is not None:
+        rows = rows.filter(F.col("year") != skip_year)
+    local = rows.groupBy("cz_label", "soc").agg(F.max("target").cast("int").alias("target"),
+                                                sum0("total_job_postings").alias("postings"))
+    # The window over everything sees one row per occupation code.
+    national = (local.groupBy("soc").agg(F.sum("postings").alias("everywhere"))
+                .select("soc", F.try_divide("everywhere", F.sum("everywhere").over(Window.partitionBy()))
+                        .alias("national_share")))
+    in_zone = F.sum("postings").over(Window.partitionBy("cz_label"))
+    return (local.withColumn("zone_share", F.try_divide("postings", in_zone)).join(national, "soc")
+            .select("cz_label", "soc", "target", "postings", "zone_share", "national_share",
+                    F.try_divide("zone_share", "national_share").alias("quotient")))
+
+
+def zone_peers(specialisation: DataFrame, n: int = 10) -> DataFrame:
+    """The ``n`` zones whose mix of occupations is most similar to each zone's, by cosine.
+
+    Zones without postings are left out. Every task compares its zones with
+    the profiles of all, a matrix of zones by occupation codes. Both are
+    fixed code lists, so it stays at a few megabytes whatever the postings.
+    """
+    used = specialisation.filter("postings <> 0").select("cz_label", "soc", "postings")
+    profiles = used.toPandas().pivot_table(index="cz_label", columns="soc", values="postings", fill_value=0)
+    labels = sorted(profiles.index)
+    matrix = profiles.loc[labels].to_numpy(float) if labels else np.zeros((0, 0))
+    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
+    place = {label: i for i, label in enumerate(labels)}
+
+    def peers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for own in map(place.__getitem__, batch["cz_label"]):
+                similarity = np.round(matrix @ matrix[own], 9)
+                order = np.argsort(-similarity, kind="stable")
+                order = order[order != own][:n]
+                yield pd.DataFrame({"cz_label": labels[own], "rank": np.arange(1, len(order) + 1),
+                                    "peer_label": [labels[i] for i in order], "similarity": similarity[order]})
+
+    return used.select("cz_label").distinct().mapInPandas(
+        peers, "cz_label string, rank int, peer_label string, similarity double")
+
+
+def chart_category_order(award_labels: DataFrame, award_levels: DataFrame, occupations: DataFrame,
+                         top: DataFrame) -> DataFrame:
+    """Position of every category in the drill-down charts: (chart, category, position).
+
+    Award levels go by code, highest first (``award_labels`` has code and
+    label, ``award_levels`` the codes in use), education levels by their first
+    row in ``occupations`` (with ``ord``), last first; both charts end with
+    'Missing'. Occupations of ``top`` go by the median of their zone totals.
+    """
+    unlabelled = (award_levels.select(F.col("awlevel").cast("int").alias("code")).filter("code IS NOT NULL").distinct()
+                  .join(award_labels, "code", "left_anti").withColumn("label", F.col("code").cast("string")))
+    awards = (award_labels.select("code", "label").unionByName(unlabelled).filter("label IS NOT NULL")
+              .groupBy(F.col("label").alias("category")).agg((-F.min("code")).cast("double").alias("place"))
+              .withColumn("chart", F.lit("award_level")))
+    education = (occupations.filter("entryedlevel IS NOT NULL").groupBy(F.col("entryedlevel").alias("category"))
+                 .agg((-F.min("ord")).cast("double").alias("place")).withColumn("chart", F.lit("education")))
+    last = top.sparkSession.createDataFrame(
+        [(chart, "Missing", float("inf")) for chart in ("award_level", "education")],
+        "chart string, category string, place double")
+    titles = (top.groupBy(F.col("soc_title").alias("category")).agg(F.median("occupation_total").alias("place"))
+              .withColumn("chart", F.lit("occupation")))
+    levels = awards.unionByName(education).filter("category <> 'Missing'").unionByName(last)
+    position = F.row_number().over(Window.partitionBy("chart").orderBy("place", "category"))
+    return levels.unionByName(titles).select("chart", "category", position.alias("position"))

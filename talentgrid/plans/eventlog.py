@@ -56,12 +56,39 @@ def latency_summary_by_step(durations: DataFrame) -> DataFrame:
     return latency_stats(_completed(durations), ["kind", "input_line_number"], "duration_ms")
 
 
-def interaction_wait_summary(durations: DataFrame, kind: str = "WS_RECV", first_step: int = 38,
-                             last_step: int = 60) -> DataFrame:
-    """One-row summary of the server-receive waits in the interactive steps."""
-    waits = _completed(durations).filter(
+def interaction_waits(durations: DataFrame, kind: str = "WS_RECV", first_step: int = 38,
+                      last_step: int = 60) -> DataFrame:
+    """The completed server-receive waits in the interactive steps."""
+    return _completed(durations).filter(
         (F.col("kind") == kind) & F.col("input_line_number").between(first_step, last_step))
-    return latency_stats(waits, [], "duration_ms")
+
+
+def interaction_wait_summary(durations: DataFrame) -> DataFrame:
+    """One-row summary of the interaction waits."""
+    return latency_stats(interaction_waits(durations), [], "duration_ms")
+
+
+def latency_by_load(durations: DataFrame, sessions: DataFrame, block_ms: int = 600_000) -> DataFrame:
+    """Interaction waits by the number of sessions active when they began.
+
+    Sessions that start and end are summed up per millisecond first. The
+    running count is then taken within blocks of ``block_ms``, so no task has
+    more rows than a block has milliseconds, and carried over from block to
+    block by a window over one row per block.
+    """
+    waits = interaction_waits(durations).select("start_ms", "duration_ms")
+    steps = (sessions.select(F.col("start_ms").alias("at"), F.lit(1).alias("change"))
+             .unionByName(sessions.select((F.col("end_ms") + 1).alias("at"), F.lit(-1).alias("change")))
+             .unionByName(waits.select(F.col("start_ms").alias("at"), F.lit(0).alias("change")))
+             .groupBy("at").agg(F.sum("change").alias("change"))
+             .withColumn("block", F.floor(F.col("at") / block_ms)))
+    before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (steps.groupBy("block").agg(F.sum("change").alias("change"))
+               .select("block", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")))
+    within = F.sum("change").over(Window.partitionBy("block").orderBy("at"))
+    active = (steps.withColumn("within", within).join(carried, "block")
+              .select(F.col("at").alias("start_ms"), (F.col("within") + F.col("carried")).alias("active_sessions")))
+    return latency_stats(waits.join(active, "start_ms"), ["active_sessions"], "duration_ms")
 
 
 def latency_percentiles_approx(durations: DataFrame, rank_error: float = 0.001) -> DataFrame:

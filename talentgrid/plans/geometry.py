@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from talentgrid.functions.geo import albers_inverse, segments_touch
+from talentgrid.functions.geo import to_albers, albers_inverse, segments_touch
 
 
 def rings(shapes: DataFrame) -> DataFrame:
@@ -234,3 +234,39 @@ def zone_layer_features(metrics: DataFrame, geometry: DataFrame) -> DataFrame:
         .select("cz20", "year", "feature_id", "total_postings", "target_job_posting", "pop",
                 "pct_green", "per1000", "geometry")
     )
+
+
+def locate_points(points: DataFrame, shapes: DataFrame, strip_m: float = 5000.0) -> DataFrame:
+    """``location_zone`` of each distinct (latitude, longitud) of ``points`` inside a zone's shape.
+
+    A point is in a polygon if the line north of it crosses the polygon's
+    edges an odd number of times, and in a zone if it is in one of its
+    polygons; of several zones the smallest counts. Points and edges meet in
+    north-south strips, so a point is only tested against edges near its line.
+    """
+    valid = F.col("latitude").between(-90, 90) & F.col("longitud").between(-180, 180)
+    x, y = to_albers(F.col("longitud"), F.col("latitude"))
+    places = (points.filter(valid).select("latitude", "longitud").distinct().withColumns({"px": x, "py": y})
+              .withColumn("strip", F.floor(F.col("px") / strip_m)))
+    closed = F.filter("ring", lambda v: v.isNotNull())
+    closed = F.concat(closed, F.slice(closed, 1, 1))
+    edges = (rings(shapes).filter("size(ring) > 2").select("cz20", "polygon_index", F.explode(_pairs(closed)).alias("e"))
+             .select("cz20", "polygon_index", *[F.col("e")[end][i].alias(f"{end}{i}") for end in "ab" for i in (0, 1)])
+             .filter("a0 <> b0")
+             .withColumn("strip", F.explode(F.sequence(F.floor(F.least("a0", "b0") / strip_m),
+                                                       F.floor(F.greatest("a0", "b0") / strip_m)))))
+    crossed = ((F.col("a0") <= F.col("px")) != (F.col("b0") <= F.col("px"))) & (
+        F.col("a1") + (F.col("px") - F.col("a0")) * (F.col("b1") - F.col("a1")) / (F.col("b0") - F.col("a0"))
+        > F.col("py"))
+    return (places.join(edges, "strip").filter(crossed).groupBy("latitude", "longitud", "cz20", "polygon_index").count()
+            .filter("count % 2 = 1").groupBy("latitude", "longitud").agg(F.min("cz20").alias("location_zone")))
+
+
+def institution_zone_by_location(completions: DataFrame, shapes: DataFrame, labels: DataFrame) -> DataFrame:
+    """Zone of each institution's location beside the zone of its county, and whether they agree."""
+    sites = (completions.filter("latitude IS NOT NULL AND longitud IS NOT NULL")
+             .select("unitid", F.col("countycd").alias("county"), "latitude", "longitud").distinct())
+    counties = labels.select("county", F.col("cz").alias("county_zone"))
+    return (sites.join(locate_points(sites, shapes), ["latitude", "longitud"], "left").join(counties, "county", "left")
+            .select("unitid", "county", "latitude", "longitud", "location_zone", "county_zone",
+                    (F.col("location_zone") == F.col("county_zone")).alias("agrees")))
