@@ -8,11 +8,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from talentgrid.llm.chat import chat_digests, format_chats, formatted_text, read_turns
 from talentgrid.llm.html_text import extract_text, page_text
 from talentgrid.llm.languages import identify_languages
-from talentgrid.llm.licenses import scan_licenses
+from talentgrid.llm.licenses import NOTICES, scan_licenses
 from talentgrid.llm.mixing import mix_sources, repeat_taken
 from talentgrid.llm.packing import CAPACITY, cut, pack_documents
 from talentgrid.llm.quality_model import drop_bad, score_quality
@@ -134,6 +135,27 @@ def test_license_notice_with_a_changed_word(spark):
     assert row.labels == "mit" and row.base_labels == "" and 0.8 < row.score < 1
 
 
+def test_license_notice_with_a_replaced_or_missing_word(spark):
+    rows, want = [], {}
+    for notice in (n for n in NOTICES if n.key):
+        words = notice.words.split()
+        for k, word in enumerate(words):
+            for other in ([], ["changed"]):
+                want[len(rows)] = notice.label if notice.key != word else ""
+                rows.append((len(rows), " ".join(["x", *words[:k], *other, *words[k + 1:], "y"])))
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), phrases=()).collect()
+    assert {r.doc_id: r.labels for r in got} == want
+
+
+def test_similar_license_notices_stay_apart(spark):
+    texts = {"licensed under CC BY-NC 4.0": "cc-by-nc", "licensed under CC BY-SA 4.0": "cc-by-sa", "licensed under CC BY 4.0": "cc-by",
+             "Creative Commons Attribution-NonCommercial 4.0": "", "subject to the terms of the Eclipse Public License": "",
+             "Licensed under the Educational Community License, Version 2.0": "",
+             "you can redistribute it and/or modify it under the terms of the Eclipse Public License": ""}
+    got = scan_licenses(spark.createDataFrame(list(texts.items()), "text string, doc_id string").select("text", F.col("text").alias("doc_id")))
+    assert {r.doc_id: r.labels for r in got.collect()} == texts
+
+
 def test_similar_pairs_match_brute_force():
     rng = np.random.default_rng(3)
     for _ in range(40):
