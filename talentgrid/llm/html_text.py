@@ -19,8 +19,11 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from talentgrid.llm.batches import chunks
 
-UNSEEN = {"script", "style", "template", "noscript", "title", "iframe", "object", "video", "audio", "canvas", "svg",
+UNSEEN = {"script", "style", "template", "noscript", "title", "iframe", "object", "video", "audio", "canvas",
           "datalist"}
+# Drawings show the text of the first, except within the second.
+DRAWN = {"text", "foreignobject"}
+UNDRAWN = {"defs", "symbol", "clippath", "mask", "marker", "pattern", "metadata", "desc"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address",
@@ -28,9 +31,11 @@ BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header",
                    "figcaption", "details", "summary", "center"}
 # A start tag ends these open elements, unless one of the listed containers lies between.
 _CELLS, _LISTS = {"td", "th", "caption"}, {"ul", "ol"}
+_SCOPES = _CELLS | {"table", "foreignobject"}
 ENDS = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr", *_CELLS}, {"table"}), "td": (_CELLS, {"table", "tr"}), "th": (_CELLS, {"table", "tr"}),
-        "thead": ({"tr", "thead", "tbody", "tfoot", *_CELLS}, {"table"})}
+        "thead": ({"tr", "thead", "tbody", "tfoot", *_CELLS}, {"table"}),
+        "a": ({"a"}, _SCOPES), "button": ({"button"}, _SCOPES), "option": ({"option"}, _SCOPES)}
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
@@ -39,7 +44,10 @@ WIDEST_COLUMN = 40
 
 
 class Element:
-    """A block, or an inline element that is not shown; other inline tags leave their text in the block."""
+    """A block, a drawing or its text, or an inline element that is not shown or lies in one of the same name.
+
+    Other inline tags leave their text in the block.
+    """
 
     __slots__ = ("children", "start", "tag")
 
@@ -79,17 +87,21 @@ class TreeBuilder(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
-            self._close_nearest({"p"}, _CELLS | {"table"})
+            self._close_nearest({"p"}, _SCOPES)
         if tag in ENDS:
             ends, limits = ENDS[tag]
             while self._close_nearest(ends, limits):
                 pass
         given = dict(attrs)
-        hidden = tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(given.get("style") or ""))
+        style, drawing = given.get("style") or "", self._count["svg"] > 0
+        if drawing:
+            style += f";display:{given.get('display') or ''};visibility:{given.get('visibility') or ''}"
+        hidden = (tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(style))
+                  or (drawing and tag in UNDRAWN))
         if tag in VOID:
             if tag in ("br", "hr") and not hidden:
                 self._open[-1].children.append(Element(tag))
-        elif hidden or tag in BLOCKS:
+        elif hidden or tag in BLOCKS or tag == "svg" or (drawing and tag in DRAWN) or self._count[tag]:
             start = given.get("start") or ""
             element = Element(tag, int(start) if re.fullmatch(r"\d{1,9}", start, re.A) else 1)
             if not hidden:
@@ -98,10 +110,11 @@ class TreeBuilder(HTMLParser):
             self._count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        self._close_nearest({tag}, _CELLS | {"table"} if tag not in _CELLS | {"table", "tr"} else set())
+        self._close_nearest({tag}, _SCOPES if tag not in _CELLS | {"table", "tr"} else set())
 
     def handle_data(self, data: str) -> None:
-        self._open[-1].children.append(data)
+        if self._open[-1].tag != "svg":
+            self._open[-1].children.append(data)
 
 
 class Flow:
@@ -173,6 +186,9 @@ def render(root: Element) -> str:
         if tag == "br":
             flows[-1].end_line(keep=True)
             continue
+        if tag == "svg":
+            todo += [(child, True) for child in reversed(node.children)]
+            continue
         if enter:
             flows[-1].end_line(space=tag in SPACED and not (tag in _LISTS and numbers) or tag == "hr")
             verbatim += tag == "pre"

@@ -60,6 +60,19 @@ def test_html_layout():
     assert page_text(page) == ("A b\n\none\ntwo & 3\n\n- x\n- y\n  3. z\n\nName   N\nApple  3\n\n a\n  b\n\nend")
 
 
+def test_html_hidden_inline_elements_end_at_their_own_tag():
+    assert page_text("<p>x <span hidden>a<span>b<span>c</span></span>d</span>y <b>z</b>") == "x y z"
+    assert page_text("<i style='display:none'>a<b>b</b><i>c</i>d</i><i>e</i> f") == "e f"
+    assert page_text("<a hidden>a<a>b</a> c <option hidden>d<option>e") == "b c e"
+
+
+def test_html_text_of_drawings():
+    chart = ("<p>Go <svg><title>no</title><path d='M0'/></svg>on<div><svg> <defs><text>no</text></defs><g><text>Jan<tspan> 5</tspan></text>"
+             "<text x=1>Feb</text><text visibility=hidden>no</text></g><g display=none><text>no</text></g>"
+             "<foreignObject><p>note</p></foreignObject></svg>after</div><svg hidden><text>no</text></svg>")
+    assert page_text(chart) == "Go on\n\nJan 5\nFeb\n\nnote\n\nafter"
+
+
 def test_html_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<div>" * 5000 + "deep", "x"), (4, "</p></li>a<td>b", None)],
                                   "page_id int, html string, text string")
