@@ -12,6 +12,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -39,8 +40,10 @@ ENDS = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-# Longer cells don't widen their column.
+# Longer cells don't widen their column; the cells after them start on the next line.
 WIDEST_COLUMN = 40
+# Tables of many columns get narrower ones, so that the space before their last cells stays in proportion.
+WIDEST_TABLE = 4000
 
 
 class Element:
@@ -161,15 +164,23 @@ class Flow:
 def table_lines(rows: list[list[list[str]]]) -> list[str]:
     """Rows of cells, each a list of lines, with the cells of a column one below the other."""
     width: list[int] = []
+    widest = max(1, min(WIDEST_COLUMN, WIDEST_TABLE // max(map(len, rows), default=1))) if any(rows) else 1
     for row in rows:
         for k, cell in enumerate(row):
             longest = max((len(line) for line in cell), default=0)
-            width[k:k + 1] = [max(width[k] if k < len(width) else 0, min(longest, WIDEST_COLUMN))]
+            width[k:k + 1] = [max(width[k] if k < len(width) else 0, min(longest, widest))]
+    starts = list(accumulate((w + 2 for w in width), initial=0))
     lines = []
     for row in rows:
         for k in range(max(map(len, row), default=0)):
-            parts = ((cell[k] if k < len(cell) else "").ljust(w) for cell, w in zip(row, width, strict=False))
-            lines.append("  ".join(parts).rstrip())
+            line = ""
+            for start, cell in zip(starts, row, strict=False):
+                if k < len(cell) and cell[k]:
+                    if line and len(line) + 2 > start:
+                        lines.append(line)
+                        line = ""
+                    line = line.ljust(start) + cell[k]
+            lines.append(line)
     return lines
 
 

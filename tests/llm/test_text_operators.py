@@ -73,6 +73,15 @@ def test_html_text_of_drawings():
     assert page_text(chart) == "Go on\n\nJan 5\nFeb\n\nnote\n\nafter"
 
 
+def test_html_cells_after_long_ones_stay_in_their_column():
+    long = "long " * 12
+    lines = page_text(f"<table><tr><td>a<td>b<td>c<tr><td>{long}<td>d<td>e<tr><td>f<td>{long}<td>g</table>").split("\n")
+    assert [line.strip() for line in lines if "long" in line] == [long.strip(), "f" + " " * 41 + long.strip()]
+    assert {line.index(x) for line in lines for x in "bd" if x in line} == {42}
+    assert {line.index(x) for line in lines for x in "ce" if x in line} == {84}
+    assert lines[-1] == " " * 84 + "g"
+
+
 def test_html_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<div>" * 5000 + "deep", "x"), (4, "</p></li>a<td>b", None)],
                                   "page_id int, html string, text string")
