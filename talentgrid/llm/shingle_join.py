@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from talentgrid.llm.batches import chunks, text_bytes
 from talentgrid.llm.components import connected_components, smallest_linked
@@ -274,6 +275,18 @@ def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> Da
             .mapInArrow(compare, "a long, b long"))
 
 
+def _members(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """A row (doc_id, n, vertex, root) per document; near duplicates have the same root, those without words none."""
+    docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
+    described = materialize_table(_describe(docs, words), "ngram_sets")
+    texts = docs.select("text")
+    edges = _links(texts, _meetings(texts, described, words, percent), words, percent)
+    roots = connected_components(edges)
+    own = (described.filter("n IS NOT NULL").select("doc_id", "n", "vertex").join(roots, "vertex", "left")
+           .withColumn("root", F.coalesce("root", "vertex")))
+    return materialize_table(own, "ngram_roots")
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Components of documents whose sets of ``words``-word n-grams are similar.
 
@@ -284,30 +297,41 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     their own component. Equal sets are compared once, however many documents
     have them. Repeated rows stay repeated.
     """
-    docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
-    described = materialize_table(_describe(docs, words), "ngram_sets")
-    texts = docs.select("text")
-    edges = _links(texts, _meetings(texts, described, words, percent), words, percent)
-    roots = connected_components(edges)
-    own = (described.filter("n IS NOT NULL").select("doc_id", "n", "vertex").join(roots, "vertex", "left")
-           .withColumn("root", F.coalesce("root", "vertex")))
-    own = materialize_table(own, "ngram_roots")
+    own = _members(docs, words, percent)
     firsts = own.filter("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("first"))
     return own.join(firsts, "root", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("first", "doc_id").alias("component_id"))
 
 
+def _with_vertex(docs: DataFrame, words: int) -> DataFrame:
+    """(row, doc_id, text, vertex) of ``docs``: all columns as one, and the digest of the n-gram set."""
+    docs = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            vertex = [set_digest(s) if len(s) else None for s in shingle_sets(text_bytes(batch.column("text")), words)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(vertex, pa.int64())],
+                                             [*batch.schema.names, "vertex"])
+
+    return docs.mapInArrow(digests, StructType([*docs.schema, StructField("vertex", LongType())]))
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one document, that of the smallest doc_id, left of each component of near duplicates.
 
     All columns are kept. Repeated rows of one document are reduced to one;
-    rows without a doc_id stay.
+    different texts under one doc_id are judged each by itself. Rows without
+    a doc_id stay.
     """
-    found = materialize_table(near_duplicates(docs, words, percent), "near_duplicates")
+    found = _members(docs, words, percent).filter("doc_id IS NOT NULL")
+    firsts = found.filter("root IS NOT NULL").groupBy("root").agg(F.min(F.struct("doc_id", "vertex")).alias("first"))
     # Written first, so that Spark knows how small they are before it decides to shuffle the texts.
-    others = materialize_table(found.filter("doc_id <> component_id").select("doc_id").distinct(), "near_copies")
-    repeated = materialize_table(found.groupBy("doc_id").count().filter("doc_id IS NOT NULL AND count > 1")
-                                 .select("doc_id"), "repeated_ids")
-    left = docs.join(others, "doc_id", "left_anti")
-    once = left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return left.join(repeated, "doc_id", "left_anti").unionByName(once).select(*docs.columns)
+    others = materialize_table(found.join(firsts, "root").filter(F.struct("doc_id", "vertex") != F.col("first"))
+                               .select("doc_id", "vertex").distinct(), "near_copies")
+    repeated = materialize_table(found.groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated_ids")
+    single = docs.join(others.select("doc_id"), "doc_id", "left_anti").join(repeated, "doc_id", "left_anti")
+    several = (_with_vertex(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns), words)
+               .join(others, ["doc_id", "vertex"], "left_anti")
+               .withColumn("wordless", F.when(F.col("vertex").isNull(), F.col("text")))
+               .dropDuplicates(["doc_id", "vertex", "wordless"]))
+    return single.select(*docs.columns).unionByName(several.select("row.*"))

@@ -226,6 +226,14 @@ def test_one_of_each_group_stays(docs):
     assert 0 in kept and not {64, 65, 66} & set(kept) and kept.count(68) == 1 and {60, 61, 62, 67} <= set(kept)
 
 
+def test_texts_under_one_id_are_judged_each_by_itself(spark):
+    rng = random.Random(6)
+    a, b, c = (sentence(rng, n=80) for _ in range(3))
+    rows = [(1, a), (5, a + " more"), (5, b), (7, b + " more"), (8, c), (8, c.upper()), (9, ""), (9, None), (9, "")]
+    kept = drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "").lower()) for r in kept) == [(1, a), (5, b), (8, c.lower()), (9, ""), (9, "")]
+
+
 def test_quality_model_separates_made_up_classes(spark, docs, nothing):
     rng = random.Random(2)
     rows = [(i, sentence(rng) if i % 2 else " ".join(["WOW!!", "$$$ buy"] * 40)) for i in range(120)] + [(500, None)]
