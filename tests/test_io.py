@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from talentgrid.jobs.ingest import failed_supply_files
 from talentgrid.sinks.geojson import feature_json, write_feature_collections, write_feature_lines
 from talentgrid.sinks.writers import publish_table, read_partition, write_csv, write_partitioned
 from talentgrid.sources import ingest
@@ -79,6 +80,15 @@ def test_failed_files_are_reported_and_skipped(spark):
     assert n == 2 and len(first) == 2
 
 
+def test_failed_supply_files_are_counted_in_the_log(spark, caplog):
+    root = fresh()
+    for name in "ba":
+        pq.write_table(pa.table({"n": [5]}), f"{root}/{name}.parquet")
+    with caplog.at_level("WARNING"):
+        assert failed_supply_files(spark, root).count() == 2
+    assert "2 supply file(s)" in caplog.text and caplog.text.index("a.parquet") < caplog.text.index("b.parquet")
+
+
 def test_no_files_fails(spark):
     import pytest
 
