@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.llm import (html_text, languages, licenses, mixing, packing, quality_model, quality_rules,
-                            shingle_join, vector_join)
+                            sharding, shingle_join, vector_join)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -69,3 +69,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Languages of every document."""
     return languages.identify_languages(read(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document in one of 24 shards of nearly equal size; equal texts stay together."""
+    dealt = sharding.shard_documents(read(spark, folder, "documents"), shards=24)
+    return dealt.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                        F.lit(None).cast("int").alias("grown_shard"))
