@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 KEEP, REROLE, DELETE, INSERT = "KRDI"
 REROLE_COST, DELETE_COST, INSERT_COST, TRUNCATED_COST = 2, 3, 2, 1
 ROLES = {"u": "user", "a": "assistant"}
+# A repair can go on like any other one at this further cost at most: by inserting a turn and deleting a system turn.
+SWITCH_COST = INSERT_COST + DELETE_COST
 # Which speaker may follow which; "" is the start. A conversation ends after an assistant or is empty.
 FOLLOWS = frozenset(["s", "u", "su", "ua", "au"])
 FINAL = ("", "a")
@@ -108,12 +110,14 @@ class Conversation:
         before = sorted(self._ends, key=lambda s: self._ends[s][1])
         starts = tuple((self._ends[s][0] - least, str(i), s) for i, s in enumerate(before))
         found = lightest("".join(sign for sign, _, _ in self._rows), starts, ends_here)
+        cheapest = min(cost for cost, _ in found.values())
+        found = {s: f for s, f in found.items() if f[0] <= cheapest + SWITCH_COST}
         self._open.append((self._rows, {s: (before[int(e[0])], e[1:]) for s, (_, e) in found.items()}))
         # Only the order of the edits matters from here on.
         self._ends = {s: (least + cost, edits) for s, (cost, edits) in found.items()}
         self._rows = []
         if ends_here:
-            self.cost = least + min(cost for cost, _ in found.values())
+            self.cost = least + cheapest
         yield from self._settle()
 
     def _settle(self) -> Iterator[tuple[str, str, str]]:
