@@ -11,13 +11,16 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
 from talentgrid.llm.batches import chunks, text_bytes
+from talentgrid.llm.letter_merges import PLAIN_WORD, LetterMerges
 
 CAPACITY = 2048
 END_OF_DOCUMENT = 1
@@ -25,6 +28,8 @@ END_OF_DOCUMENT = 1
 CLASSES = 16
 # A piece stays whole when a sequence full of its like would waste no more than this part.
 TOLERATED_WASTE = 0.02
+# Longer words are rare; the tokenizer takes them one by one.
+LONGEST_MERGED = 40
 # Words whose ids a worker process remembers, about 200 bytes each.
 REMEMBERED_WORDS = 1_200_000
 
@@ -37,6 +42,7 @@ class WordTokenizer:
 
     Each word is tokenized once and remembered, as most words of a text are
     frequent ones. A comma or full stop after a letter is a token of its own.
+    Words of plain letters need only the tokenizer's merge rules.
     """
 
     def __init__(self, path: str):
@@ -44,6 +50,7 @@ class WordTokenizer:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        self._merges = LetterMerges(path)
         self._forget()
 
     def _forget(self) -> None:
@@ -56,20 +63,29 @@ class WordTokenizer:
         self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(size)])
         self._ids = np.concatenate([self._ids, ids])
 
-    def _known_ids(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all ``words`` in a row, and how many each has."""
-        number = np.fromiter(map(self._number.__getitem__, words), np.int64, len(words))
+    def _ids_of(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words with these numbers in a row, and how many each has."""
         size = self._starts[number + 1] - self._starts[number]
         before = np.cumsum(size) - size
         return self._ids[np.arange(size.sum()) + np.repeat(self._starts[number] - before, size)], size
 
-    def _learn(self, words: set[bytes]) -> None:
-        marked = [w for w in words if w[-1] in b".," and w[-2:-1].isalpha()]
-        plain = list((words.difference(marked) | {w[:-1] for w in marked} | {b".", b","}) - self._number.keys())
-        if plain:
-            found = self._tokenizer.encode([w.decode() for w in plain], is_pretokenized=True, add_special_tokens=False)
-            self._remember(plain, np.array(found.ids, np.uint32), np.bincount(found.word_ids, minlength=len(plain)))
-        ids, size = self._known_ids([part for w in marked for part in (w[:-1], w[-1:])])
+    def _numbers(self, words: list[bytes]) -> np.ndarray:
+        """The number of every word, -1 if it is new."""
+        return np.fromiter(map(self._number.get, words, repeat(-1)), np.int64, len(words))
+
+    def _learn(self, words: list[bytes]) -> None:
+        marked = [w for w in words if w[-1:] in (b".", b",") and w[-2:-1].isalpha()]
+        plain = {*words}.difference(marked)
+        plain.update(w[:-1] for w in marked)
+        plain = (plain | {b".", b","}) - self._number.keys()
+        letters = [w for w in plain if len(w) <= LONGEST_MERGED and PLAIN_WORD.fullmatch(w)]
+        if letters:
+            self._remember(letters, *self._merges(letters))
+        if others := list(plain.difference(letters)):
+            found = self._tokenizer.encode([w.decode("utf-8", "replace") for w in others], is_pretokenized=True,
+                                           add_special_tokens=False)
+            self._remember(others, np.array(found.ids, np.uint32), np.bincount(found.word_ids, minlength=len(others)))
+        ids, size = self._ids_of(self._numbers([part for w in marked for part in (w[:-1], w[-1:])]))
         self._remember(marked, ids, size.reshape(-1, 2).sum(axis=1))
 
     def __call__(self, texts: list[bytes | None], last: int) -> list[np.ndarray]:
@@ -77,10 +93,18 @@ class WordTokenizer:
         if len(self._number) > REMEMBERED_WORDS:
             self._forget()
         # Special tokens keep their case.
-        split = [(t if b"<|" in t else t.lower()).split() for t in (t or b"" for t in texts)]
-        if new := set().union(*split) - self._number.keys():
-            self._learn(new)
-        return [np.append(self._known_ids(words)[0], np.uint32(last)) for words in split]
+        lowered = pa.array([t if b"<|" in t else t.lower() for t in (t or b"" for t in texts)], pa.binary())
+        split = pc.ascii_split_whitespace(lowered.view(pa.string()))
+        word = split.flatten().dictionary_encode()
+        words = word.dictionary.view(pa.binary()).to_pylist()
+        number = self._numbers(words)
+        if (new := np.flatnonzero(number < 0)).size:
+            unknown = [words[i] for i in new.tolist()]
+            self._learn(unknown)
+            number[new] = self._numbers(unknown)
+        ids, size = self._ids_of(number[word.indices.to_numpy()])
+        ends = np.append(0, np.cumsum(size))[split.offsets.to_numpy()]
+        return [np.append(ids[start:end], np.uint32(last)) for start, end in pairwise(ends.tolist())]
 
 
 @lru_cache(maxsize=1)
