@@ -28,3 +28,9 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[
                 first, size = row + 1, 0
         if first < len(lengths):
             yield batch.slice(first)
+
+
+def text_parts(texts: pa.Array) -> Iterator[list[bytes | None]]:
+    """The texts of a string array as UTF-8, about CHUNK_BYTES at a time."""
+    for part in chunks(iter([pa.RecordBatch.from_arrays([texts], ["text"])])):
+        yield text_bytes(part.column("text"))

@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
-from talentgrid.llm.batches import chunks, text_bytes
+from talentgrid.llm.batches import chunks, text_bytes, text_parts
 from talentgrid.llm.quality_rules import TextFacts
 from talentgrid.llm.splits import is_held_out
 from talentgrid.operators.checks import materialize_table
@@ -148,9 +149,10 @@ def drop_bad(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFram
     """The rows of ``docs`` whose score, as in :func:`score_quality`, is ``least`` or more, with all their columns."""
     classes = _learn(_describe(docs), labels)
 
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            score = good_probability([text_statistics(t) for t in text_bytes(batch.column("text"))], classes)
-            yield batch.filter(pa.array(score >= least))
+    # Only texts go to Python and only scores come back; all other columns stay in the JVM.
+    @F.arrow_udf(DoubleType())
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([good_probability([text_statistics(t) for t in part], classes)
+                                        for part in text_parts(texts)] or [np.zeros(0)]))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return docs.filter(score(F.col("text").cast("string")) >= least)

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StringType, StructField, StructType
 
-from talentgrid.llm.batches import chunks, text_bytes
+from talentgrid.llm.batches import chunks, text_bytes, text_parts
 
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
@@ -104,15 +105,27 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 SAMPLE_ROWS = 500
 
 
-def order_rules(sample: list[bytes | None], rules: tuple[Rule, ...]) -> list[Rule]:
-    """``rules`` by the share of ``sample`` that each rejects for every second it takes."""
-    worth = {}
-    for rule in rules:
-        facts = [TextFacts(t) for t in sample]
-        start = time.perf_counter()
-        rejected = sum(rule.rejects(f) for f in facts)
-        worth[rule.name] = rejected / (time.perf_counter() - start + 1e-9)
-    return sorted(rules, key=lambda r: -worth[r.name])
+def order_rules(sample: DataFrame, rules: tuple[Rule, ...]) -> list[Rule]:
+    """``rules`` by the share of ``sample`` (text) that each rejects for every second it takes.
+
+    The sample is measured in a task; only a count and a time for each rule reach the driver.
+    """
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches):
+            texts = text_bytes(batch.column("text"))
+            rejected, seconds = [], []
+            for rule in rules:
+                facts = [TextFacts(t) for t in texts]
+                start = time.perf_counter()
+                rejected.append(sum(rule.rejects(f) for f in facts))
+                seconds.append(time.perf_counter() - start)
+            yield pa.RecordBatch.from_arrays([pa.array([r.name for r in rules]), pa.array(rejected, pa.int64()),
+                                              pa.array(seconds)], ["rule", "rejected", "seconds"])
+
+    found = sample.mapInArrow(measure, "rule string, rejected long, seconds double").groupBy("rule").sum().collect()
+    worth = {name: rejected / (seconds + 1e-9) for name, rejected, seconds in found}
+    return sorted(rules, key=lambda r: -worth.get(r.name, 0.0))
 
 
 def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + OTHER_RULES,
@@ -125,18 +138,23 @@ def apply_rules(docs: DataFrame, rules: tuple[Rule, ...] = BASE_RULES + OTHER_RU
     taken and which rule is named, never which documents are kept. A NULL text
     counts as empty. An empty table gives an empty result.
     """
-    docs = docs.drop("kept", "rejected_by", *statistics)
-    ordered = order_rules([r.text and r.text.encode() for r in docs.select("text").limit(sample_rows).collect()], rules)
-    schema = StructType([*docs.schema, *(StructField(name, LongType()) for name in statistics),
-                         StructField("kept", BooleanType()), StructField("rejected_by", StringType())])
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in chunks(batches):
-            facts = [TextFacts(t) for t in text_bytes(batch.column("text"))]
-            broken = [next((r.name for r in ordered if r.rejects(f)), None) for f in facts]
-            added = {name: pa.array([getattr(f, name) for f in facts], pa.int64()) for name in statistics}
-            added["kept"] = pa.array([b is None for b in broken], pa.bool_())
-            added["rejected_by"] = pa.array(broken, pa.string())
-            yield pa.RecordBatch.from_arrays([*batch.columns, *added.values()], [*batch.schema.names, *added])
-
-    return docs.mapInArrow(judge, schema)
+    columns = [c for c in docs.columns if c not in {"kept", "rejected_by", *statistics}]
+    ordered = order_rules(docs.select("text").limit(sample_rows), rules)
+    added = [*((name, pa.int64()) for name in statistics), ("kept", pa.bool_()), ("rejected_by", pa.string())]
+
+    # Only texts go to Python and only verdicts come back; all other columns stay in the JVM.
+    @F.arrow_udf(StructType([*(StructField(name, LongType()) for name in statistics),
+                             StructField("kept", BooleanType()), StructField("rejected_by", StringType())]))
+    def judge(texts: pa.Array) -> pa.Array:
+        rows = []
+        for part in text_parts(texts):
+            for facts in map(TextFacts, part):
+                broken = next((r.name for r in ordered if r.rejects(facts)), None)
+                rows.append((*(getattr(facts, name) for name in statistics), broken is None, broken))
+        values = zip(*rows, strict=True) if rows else [[]] * len(added)
+        return pa.StructArray.from_arrays([pa.array(v, kind) for v, (_, kind) in zip(values, added, strict=True)],
+                                          [name for name, _ in added])
+
+    verdict = "judged by the rules"
+    return (docs.select(*columns, judge(F.col("text").cast("string")).alias(verdict))
+            .select(*columns, *[F.col(f"`{verdict}`.{name}").alias(name) for name, _ in added]))
