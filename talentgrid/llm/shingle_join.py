@@ -21,6 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from talentgrid.llm.batches import chunks, text_bytes
 from talentgrid.llm.components import connected_components, smallest_linked
+from talentgrid.llm.membership import may_be_member, member_bits
 from talentgrid.llm.shingles import set_digest, shingle_sets
 from talentgrid.operators.checks import materialize_table
 
@@ -28,13 +29,9 @@ from talentgrid.operators.checks import materialize_table
 # passages that many documents share out of the first n-grams. Its size is bounded: 4 MB.
 COMMON = 1 << 18
 # N-grams among which a task looks for repeated ones.
-COUNTED_TOGETHER = 4_000_000
+COUNTED_TOGETHER = 2_000_000
 # Similar sets share at least one n-gram more among their first ones for every SPARE that a set has.
 SPARE = 25
-# 64-bit words of the filter that says which sets are needed: a quarter of the sets, but at most these.
-FILTER_WORDS = 1 << 21
-# Bytes kept of every n-gram hash, the highest ones, when whole sets are sent to where they are compared.
-SENT_BYTES = 6
 # Sets that are joined in one tree; larger groups are joined block by block.
 BLOCK = 1024
 
@@ -94,14 +91,12 @@ def first_tokens(tokens: np.ndarray, common: np.ndarray, rank: np.ndarray, perce
 
 def pack_set(tokens: np.ndarray) -> bytes:
     """A sorted set with all highest bytes first, then all second ones: these repeat and compress well."""
-    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :SENT_BYTES].T.tobytes()
+    return tokens.astype(">u8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def unpack_set(packed: bytes) -> np.ndarray:
-    columns = np.frombuffer(packed, np.uint8).reshape(SENT_BYTES, -1)
-    table = np.zeros((columns.shape[1], 8), np.uint8)
-    table[:, :SENT_BYTES] = columns.T
-    return table.view(">u8").ravel().astype(np.uint64)
+    columns = np.frombuffer(packed, np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(columns.T).view(">u8").ravel().astype(np.uint64)
 
 
 def _pairs_of_children(u: np.ndarray, v: np.ndarray, begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -215,24 +210,14 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
             .select("vertex", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
-def _filter_words(vertices: DataFrame) -> np.ndarray:
-    """A bit for the hash of every one of ``vertices``; others rarely hit a bit that is set."""
-    size = 1 << min(vertices.count() // 4, FILTER_WORDS).bit_length()
-    found = (vertices.groupBy(F.expr(f"(vertex >> 6) & {size - 1}").cast("long").alias("word"))
-             .agg(F.bit_or(F.expr("shiftleft(1L, CAST(vertex & 63 AS int))")).alias("bits")).toPandas())
-    words = np.zeros(size, np.int64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
-    return words
-
-
 def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
     """Edges (a, b) between vertices; they connect the same sets as all links do."""
     meetings = materialize_table(meetings, "ngram_meetings")
     wanted = meetings.select("vertex").distinct()
-    needed_bits = _filter_words(wanted)
+    needed_bits = member_bits(wanted)
 
     def is_needed(vertex: int) -> bool:
-        return bool(int(needed_bits[(vertex >> 6) & (len(needed_bits) - 1)]) >> (vertex & 63) & 1)
+        return bool(may_be_member(needed_bits, np.array([vertex]).view(np.uint64))[0])
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
