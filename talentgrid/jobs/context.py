@@ -10,6 +10,8 @@ not copied: its rollups scan the columns they need.
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,9 @@ from talentgrid.plans import demand as demand_plans
 from talentgrid.plans import population as pop_plans
 from talentgrid.plans import supply as supply_plans
 from talentgrid.plans import zones
+from talentgrid.session import fixed_folder
+from talentgrid.sinks.versions import current_version, publish
+from talentgrid.sinks.writers import write_partitioned
 from talentgrid.sources.tables import Tables, table_path
 
 # Materialised dimensions shared by the jobs of one session, keyed by the
@@ -27,6 +32,8 @@ from talentgrid.sources.tables import Tables, table_path
 # every input file it was built from.
 _SHARED: dict[tuple, DataFrame] = {}
 
+# Raised when the rules that make the published data sets change, so that earlier ones are replaced.
+PUBLISHED_FORM = 1
 LABEL_INPUTS = ("county_zones", "cities", "county_names", "state_codes")
 DEMAND_INPUTS = LABEL_INPUTS + ("postings", "occupations", "county_population")
 SUPPLY_INPUTS = LABEL_INPUTS + ("completions",)
@@ -62,18 +69,20 @@ class Inputs:
             _SHARED[key] = materialize_table(build(), what)
         return _SHARED[key]
 
-    def published_by_key(self, what: str, inputs: tuple[str, ...], df: DataFrame, key: str) -> str:
-        """Folder of ``df`` written partitioned by ``key``, once per session and unchanged inputs."""
-        from talentgrid.session import run_folder
-        from talentgrid.sinks.writers import write_partitioned
-
-        cache_key = (self.spark.sparkContext.applicationId, what, self.root,
-                     _file_signature(self.spark, self.root, inputs))
-        if cache_key not in _SHARED:
-            path = f"{run_folder(self.spark, what)}/by_key"
-            write_partitioned(df, path, key, compression="snappy")
-            _SHARED[cache_key] = path
-        return _SHARED[cache_key]
+    def published_by_key(self, what: str, inputs: tuple[str, ...], build: Callable[[], DataFrame], key: str) -> str:
+        """Place of a data set with a folder for each ``key``, published anew only if the inputs have changed.
+
+        The place is the same for every session on this storage, so a look-up
+        reads what an earlier run published.
+        """
+        digest = hashlib.sha256(self.root.rstrip("/").encode()).hexdigest()[:16]
+        place = fixed_folder(self.spark, f"published/{what}_{digest}")
+        source = f"{PUBLISHED_FORM} {_file_signature(self.spark, self.root, inputs)}"
+        version = current_version(self.spark, place)
+        if version is None or version.source != source:
+            publish(build(), place, lambda rows, folder: write_partitioned(rows, folder, key, compression="snappy"),
+                    "by_key", source)
+        return place
 
     # -- zones ---------------------------------------------------------------
     @cached_property

@@ -11,8 +11,8 @@ from talentgrid.jobs.context import DEMAND_INPUTS, Inputs
 from talentgrid.operators.table_ops import metric_profile, smart_search, table_page as page_of
 from talentgrid.plans import demand as plans
 from talentgrid.session import run_folder, unique_name
-from talentgrid.sinks.writers import (profile, publish_table, read_partition, write_csv, write_partitioned,
-                                      write_snapshot)
+from talentgrid.sinks.versions import current_version, read_published, replace_parts
+from talentgrid.sinks.writers import profile, publish_table, write_csv, write_snapshot
 from talentgrid.sources.datasets import read_partitioned_dataset
 
 log = logging.getLogger(__name__)
@@ -23,11 +23,14 @@ def build_demand(spark: SparkSession, root: str) -> DataFrame:
 
     Returns the snapshot read back.
     """
-    demand = Inputs(spark, root).demand
-    out = run_folder(spark, "demand")
-    snapshot = write_snapshot(demand, f"{out}/snapshot")
-    write_partitioned(snapshot, f"{out}/by_zone", "cz_label", compression="snappy")
-    return snapshot
+    inputs = Inputs(spark, root)
+    _demand_by_zone(inputs)
+    return write_snapshot(inputs.demand, f"{run_folder(spark, 'demand')}/snapshot")
+
+
+def _demand_by_zone(inputs: Inputs) -> str:
+    """Place of the published demand fact with a folder for each zone label."""
+    return inputs.published_by_key("demand_by_zone", DEMAND_INPUTS, lambda: inputs.demand, "cz_label")
 
 
 def occupation_list_audit(spark: SparkSession, root: str) -> DataFrame:
@@ -112,9 +115,8 @@ def demand_csv_export(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published_demand(spark: SparkSession, root: str) -> tuple[DataFrame, str]:
-    dataset = f"{run_folder(spark, 'demand')}/by_zone"
-    write_partitioned(Inputs(spark, root).demand, dataset, "cz_label", compression="snappy")
-    loaded = read_partitioned_dataset(spark, dataset, file_column="filename")
+    version = current_version(spark, _demand_by_zone(Inputs(spark, root)))
+    loaded = read_partitioned_dataset(spark, version.parts["all"], file_column="filename")
     ordered = loaded.select(*plans.DEMAND_COLUMNS, "filename")
     table = unique_name("demand")
     published = publish_table(ordered, table, f"{run_folder(spark, 'demand_table')}/table",
@@ -132,9 +134,8 @@ def publish_demand_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _published_zone(inputs: Inputs, label: str | None) -> DataFrame:
-    """One zone's rows, from its own folder of the demand data set that the session publishes once."""
-    dataset = inputs.published_by_key("demand_by_zone", DEMAND_INPUTS, inputs.demand, "cz_label")
-    return read_partition(inputs.spark, dataset, inputs.demand.schema, "cz_label", label)
+    """One zone's rows, from its own folder of the published demand fact."""
+    return read_published(inputs.spark, _demand_by_zone(inputs), "cz_label", label)
 
 
 def zone_drilldown_lookup(spark: SparkSession, root: str, label: str | None = None,
@@ -200,3 +201,22 @@ def chart_category_order(spark: SparkSession, root: str) -> DataFrame:
     return plans.chart_category_order(inputs.table("value_labels").filter("variable = 'awlevel'"),
                                       inputs.table("completions"), inputs.table("occupations", ordered=True),
                                       plans.top_occupations(inputs.demand))
+
+
+def zone_industry_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Which industries drive each zone's demand: postings per zone, year and industry."""
+    inputs = Inputs(spark, root)
+    return plans.zone_industry_demand(inputs.demand, inputs.table("occupation_industries"))
+
+
+def apply_delivery(inputs: Inputs, delivery: DataFrame, place: str) -> DataFrame:
+    """Replace the years that a ``delivery`` of postings holds in the demand fact published at ``place``.
+
+    Other years keep their files, and their postings are not read. A year
+    whose delivered rows are all unusable is left empty. Readers see the fact
+    as it was until all new files are complete. Returns the whole fact.
+    """
+    # Years are few, whatever the delivery's size.
+    years = [r["year"] for r in delivery.select("year").distinct().collect()]
+    fact = plans.build_demand(delivery, inputs.labels, inputs.table("occupations"), inputs.population)
+    return replace_parts(fact, place, "year", years)

@@ -50,3 +50,8 @@ def concurrent_sessions(spark: SparkSession, root: str) -> DataFrame:
 def latency_by_load(spark: SparkSession, root: str) -> DataFrame:
     """Server-receive waits by the number of sessions active at once."""
     return plans.latency_by_load(step_durations(spark, root), session_summary(spark, root))
+
+
+def session_failures(spark: SparkSession, root: str) -> DataFrame:
+    """Every failed session: the step and error it failed on, how long it ran and the load at that moment."""
+    return plans.session_failures(_events(spark, root), session_summary(spark, root))

@@ -9,13 +9,8 @@ from talentgrid.jobs.context import SUPPLY_INPUTS, Inputs
 from talentgrid.operators.checks import assert_empty
 from talentgrid.plans import supply as plans
 from talentgrid.session import run_folder
-from talentgrid.sinks.writers import (
-    profile,
-    read_partition,
-    write_csv,
-    write_partitioned,
-    write_snapshot,
-)
+from talentgrid.sinks.versions import read_published
+from talentgrid.sinks.writers import profile, write_csv, write_snapshot
 
 
 def canonical_institution_names(spark: SparkSession, root: str) -> DataFrame:
@@ -41,16 +36,20 @@ def build_supply(spark: SparkSession, root: str) -> DataFrame:
     names. Returns the snapshot read back.
     """
     inputs = Inputs(spark, root)
-    out = run_folder(spark, "supply")
-    snapshot = write_snapshot(inputs.supply, f"{out}/snapshot")
+    snapshot = write_snapshot(inputs.supply, f"{run_folder(spark, 'supply')}/snapshot")
     n_in, n_out = inputs.table("completions").count(), snapshot.count()
     if n_in != n_out:
         raise AssertionError(f"build_supply: {n_out} rows written for {n_in} input rows")
     assert_empty(plans.name_conflicts(snapshot), "build_supply: ids with several names")
-    write_partitioned(snapshot, f"{out}/by_name", "instnm", compression="snappy")
+    _supply_by_name(inputs)
     return snapshot
 
 
+def _supply_by_name(inputs: Inputs) -> str:
+    """Place of the published supply fact with a folder for each institution name."""
+    return inputs.published_by_key("supply_by_name", SUPPLY_INPUTS, lambda: inputs.supply, "instnm")
+
+
 def institution_year_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per institution and year: zone, coordinates, totals and share; also a gzip snapshot."""
     inputs = Inputs(spark, root)
@@ -137,8 +136,7 @@ def institution_drilldown_lookup(spark: SparkSession, root: str, name: str | Non
         first_id = inputs.table("completions").agg(F.min("unitid")).first()[0]
         hit = inputs.canonical_names.filter(F.col("unitid") == first_id).select("instnm").first()
         name = hit[0] if hit else None
-    dataset = inputs.published_by_key("supply_by_name", SUPPLY_INPUTS, inputs.supply, "instnm")
-    published = read_partition(spark, dataset, inputs.supply.schema, "instnm", name)
+    published = read_published(spark, _supply_by_name(inputs), "instnm", name)
     return published.filter(F.col("year") == year).select(*plans.SUPPLY_COLUMNS)
 
 
@@ -152,6 +150,4 @@ def institution_trend_for_name(spark: SparkSession, root: str, name: str | None
         first_id = inputs.table("completions").agg(F.min("unitid")).first()[0]
         hit = inputs.canonical_names.filter(F.col("unitid") == first_id).select("instnm").first()
         name = hit[0] if hit else None
-    dataset = inputs.published_by_key("supply_by_name", SUPPLY_INPUTS, inputs.supply, "instnm")
-    rows = read_partition(spark, dataset, inputs.supply.schema, "instnm", name)
-    return plans.institution_trend(rows)
+    return plans.institution_trend(read_published(spark, _supply_by_name(inputs), "instnm", name))

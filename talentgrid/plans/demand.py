@@ -9,15 +9,11 @@ holding a large share of the rows never reaches a single task un-combined.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from talentgrid.functions.expressions import ratio_if_positive, soc_major_group, sum0, sum0_when
-from talentgrid.operators.checks import require_unique
+from talentgrid.operators.checks import materialize_table, require_unique
 
 DEMAND_COLUMNS = ["cz_label", "year", "soc", "mean_population", "total_job_postings",
                   "soc_title", "ed_req", "target"]
@@ -265,6 +261,23 @@ def zone_education_mix(demand: DataFrame, skip_year: int | None = 2025) -> DataF
         "share", ratio_if_positive(F.col("target_postings"), F.sum("target_postings").over(zone_year)))
 
 
+def zone_industry_demand(demand: DataFrame, industries: DataFrame, unclassified: str = "Unclassified") -> DataFrame:
+    """Postings per zone, year and industry, and their share of the zone's postings that year.
+
+    An occupation counts in full in each of its industries, one without any as
+    ``unclassified``. ``industries`` is (soc, industry), repeated or NULL entries allowed.
+    """
+    listed = industries.filter("industry IS NOT NULL").groupBy("soc").agg(F.collect_set("industry").alias("industries"))
+    total = F.sum("total_job_postings").over(Window.partitionBy("cz_label", "year"))
+    # The fact has one row per zone, year and occupation, so a zone-year has no more rows than there are codes.
+    return (demand.select("cz_label", "year", "soc", "total_job_postings").withColumn("total", total)
+            .join(listed, "soc", "left")
+            .withColumn("industry", F.explode(F.coalesce("industries", F.array(F.lit(unclassified)))))
+            .groupBy("cz_label", "year", "industry")
+            .agg(F.sum("total_job_postings").alias("postings"), F.max("total").alias("total"))
+            .select("cz_label", "year", "industry", "postings", F.try_divide("postings", "total").alias("share")))
+
+
 def postings_reconciliation(postings: DataFrame, labels: DataFrame) -> DataFrame:
     """What becomes of the delivered postings, per year: rows, postings and share of each outcome.
 
@@ -305,28 +318,29 @@ def zone_specialisation(demand: DataFrame, skip_year: int | None = 2025) -> Data
 def zone_peers(specialisation: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` zones whose mix of occupations is most similar to each zone's, by cosine.
 
-    Zones without postings are left out. Every task compares its zones with
-    the profiles of all, a matrix of zones by occupation codes. Both are
-    fixed code lists, so it stays at a few megabytes whatever the postings.
+    Zones without postings are left out. Zones meet at the occupations that
+    they share; the products of their postings are summed up for every pair.
+    The rows are one per zone and code, two fixed lists, whatever the postings.
     """
-    used = specialisation.filter("postings <> 0").select("cz_label", "soc", "postings")
-    profiles = used.toPandas().pivot_table(index="cz_label", columns="soc", values="postings", fill_value=0)
-    labels = sorted(profiles.index)
-    matrix = profiles.loc[labels].to_numpy(float) if labels else np.zeros((0, 0))
-    matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    place = {label: i for i, label in enumerate(labels)}
-
-    def peers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for own in map(place.__getitem__, batch["cz_label"]):
-                similarity = np.round(matrix @ matrix[own], 9)
-                order = np.argsort(-similarity, kind="stable")
-                order = order[order != own][:n]
-                yield pd.DataFrame({"cz_label": labels[own], "rank": np.arange(1, len(order) + 1),
-                                    "peer_label": [labels[i] for i in order], "similarity": similarity[order]})
-
-    return used.select("cz_label").distinct().mapInPandas(
-        peers, "cz_label string, rank int, peer_label string, similarity double")
+    used = specialisation.filter("postings <> 0").select("cz_label", "soc", F.col("postings").cast("double").alias("p"))
+    length = F.sqrt(F.sum(F.col("p") * F.col("p")).over(Window.partitionBy("cz_label")))
+    profile = materialize_table(used.select("cz_label", "soc", (F.col("p") / length).alias("part")), "zone_profiles")
+    zones = profile.select("cz_label").distinct()
+    other = profile.select("soc", F.col("cz_label").alias("peer_label"), F.col("part").alias("peer_part"))
+    # Each pair is summed up once and then written from both sides.
+    once = materialize_table(
+        profile.join(other, "soc").filter("cz_label < peer_label").groupBy("cz_label", "peer_label")
+        .agg(F.sum(F.col("part") * F.col("peer_part")).alias("similarity")), "zone_pairs")
+    shared = once.unionByName(once.select(F.col("cz_label").alias("peer_label"), F.col("peer_label").alias("cz_label"),
+                                          "similarity"))
+    # A zone that shares occupations with fewer than n others is filled up with the first ones by label.
+    few = zones.join(shared.groupBy("cz_label").count().filter(F.col("count") >= n), "cz_label", "left_anti")
+    first = zones.select(F.col("cz_label").alias("peer_label")).orderBy("peer_label").limit(2 * n + 1)
+    apart = (few.join(F.broadcast(first), F.expr("cz_label <> peer_label"))
+             .join(shared, ["cz_label", "peer_label"], "left_anti").withColumn("similarity", F.lit(0.0)))
+    place = F.row_number().over(Window.partitionBy("cz_label").orderBy(F.desc("similarity"), "peer_label"))
+    return (shared.unionByName(apart).withColumn("similarity", F.round("similarity", 9)).withColumn("rank", place)
+            .filter(F.col("rank") <= n).select("cz_label", "rank", "peer_label", "similarity"))
 
 
 def chart_category_order(award_labels: DataFrame, award_levels: DataFrame, occupations: DataFrame,

@@ -68,27 +68,49 @@ def interaction_wait_summary(durations: DataFrame) -> DataFrame:
     return latency_stats(interaction_waits(durations), [], "duration_ms")
 
 
-def latency_by_load(durations: DataFrame, sessions: DataFrame, block_ms: int = 600_000) -> DataFrame:
-    """Interaction waits by the number of sessions active when they began.
-
-    Sessions that start and end are summed up per millisecond first. The
-    running count is then taken within blocks of ``block_ms``, so no task has
-    more rows than a block has milliseconds, and carried over from block to
-    block by a window over one row per block.
+def active_at(sessions: DataFrame, moments: DataFrame, block_ms: int = 600_000) -> DataFrame:
+    """(at, active_sessions) for the distinct milliseconds ``at`` of ``moments``.
+
+    A session is active from its first to its last event. Sessions that start
+    and end are summed up per millisecond first. The running count is then
+    taken within blocks of ``block_ms``, so no task has more rows than a block
+    has milliseconds, and carried over from block to block by a window over
+    one row per block.
     """
-    waits = interaction_waits(durations).select("start_ms", "duration_ms")
     steps = (sessions.select(F.col("start_ms").alias("at"), F.lit(1).alias("change"))
              .unionByName(sessions.select((F.col("end_ms") + 1).alias("at"), F.lit(-1).alias("change")))
-             .unionByName(waits.select(F.col("start_ms").alias("at"), F.lit(0).alias("change")))
+             .unionByName(moments.select("at", F.lit(0).alias("change")))
              .groupBy("at").agg(F.sum("change").alias("change"))
              .withColumn("block", F.floor(F.col("at") / block_ms)))
     before = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     carried = (steps.groupBy("block").agg(F.sum("change").alias("change"))
                .select("block", F.coalesce(F.sum("change").over(before), F.lit(0)).alias("carried")))
     within = F.sum("change").over(Window.partitionBy("block").orderBy("at"))
-    active = (steps.withColumn("within", within).join(carried, "block")
-              .select(F.col("at").alias("start_ms"), (F.col("within") + F.col("carried")).alias("active_sessions")))
-    return latency_stats(waits.join(active, "start_ms"), ["active_sessions"], "duration_ms")
+    return (steps.withColumn("within", within).join(carried, "block")
+            .select("at", (F.col("within") + F.col("carried")).alias("active_sessions")))
+
+
+def latency_by_load(durations: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Interaction waits by the number of sessions active when they began."""
+    waits = interaction_waits(durations).select(F.col("start_ms").alias("at"), "duration_ms")
+    return latency_stats(waits.join(active_at(sessions, waits), "at"), ["active_sessions"], "duration_ms")
+
+
+def session_failures(events: DataFrame, sessions: DataFrame, fail_event: str = "PLAYBACK_FAIL") -> DataFrame:
+    """Where and why each failed session failed first, and how many sessions were active then.
+
+    Of several failures the earliest counts, then the one of the smallest step
+    and then the first comment; a missing or empty comment comes last.
+    """
+    error = F.when(F.col("comment") != "", F.col("comment"))
+    failure = F.struct(F.col("timestamp").alias("failed_ms"), F.col("input_line_number").alias("failed_step"),
+                       error.isNull().alias("silent"), error.alias("error"))
+    first = events.filter(F.col("event") == fail_event).groupBy("session_id").agg(F.min(failure).alias("f")).select("session_id", "f.*")
+    failed = sessions.select("session_id", "worker_id", "start_ms").join(first, "session_id")
+    active = active_at(sessions, first.select(F.col("failed_ms").alias("at")))
+    return (failed.join(active, failed["failed_ms"] == active["at"])
+            .select("session_id", "worker_id", "failed_step", "failed_ms",
+                    (F.col("failed_ms") - F.col("start_ms")).alias("ran_ms"), "active_sessions", "error"))
 
 
 def latency_percentiles_approx(durations: DataFrame, rank_error: float = 0.001) -> DataFrame:

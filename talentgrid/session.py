@@ -65,6 +65,11 @@ def workspace(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
+def fixed_folder(spark: SparkSession, name: str) -> str:
+    """The folder ``name`` of the shared storage, the same in every session that names this storage."""
+    return f"{(spark.conf.get(_CHECKPOINT_KEY, None) or workspace(spark)).rstrip('/')}/{name}"
+
+
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the workspace for one run of one job."""
     return f"{workspace(spark)}/{unique_name(name)}"

@@ -1,10 +1,10 @@
 """GeoJSON features, grouped by a key (such as the year).
 
-Collections of bounded size are single documents: each collection is written by one task as a text file: an opening line, one
+Each collection is written by one task as a text file: an opening line, one
 feature per line and a closing line, so it parses as a single GeoJSON
-document while readers can still split it by line. Layers that grow with the
-data are written as lines of features, in as many files as they need. Features are serialised
-with ``to_json`` on the executors; nothing passes through the driver.
+document while readers can still split it by line. Keys with very many
+features get several collections. Features are serialised with ``to_json`` on
+the executors; nothing passes through the driver.
 """
 
 from __future__ import annotations
@@ -30,19 +30,24 @@ def feature_json(geometry_type: str, coordinates: Column, properties: list[str],
 
 
 def write_feature_collections(features: DataFrame, path: str, key: str, feature: str = "feature",
-                              order: str | None = None) -> str:
-    """Write one FeatureCollection per ``key`` value under ``path/<key>=<value>/``.
+                              order: str | None = None, most: int = 100_000) -> str:
+    """Write a FeatureCollection for every ``key`` value under ``path/<key>=<value>/``.
 
     ``features`` holds the key, the feature text column and optionally an
-    ``order`` column fixing the feature order within a collection. The
+    ``order`` column fixing the feature order within a collection. A key with
+    more than ``most`` features gets several collections of about that size,
+    in folders ``part=0``, ``part=1`` and so on, so no task writes more. The
     opening and closing lines are emitted by a collection's first and last
     feature rows, inside the same window partition, so every line of a
-    collection is in one task and one file.
+    collection is in one task and one file. Pass stored features, as they are read twice.
     """
-    w = Window.partitionBy(key)
+    sizes = features.groupBy(key).agg(F.ceil(F.count(F.lit(1)) / most).cast("int").alias("_parts"))
+    collection = [key, "part"]
+    w = Window.partitionBy(*collection)
     seq = F.row_number().over(w.orderBy(F.col(order) if order else F.col(feature)))
-    rows = features.select(key, feature, seq.cast("long").alias("_seq"),
-                           F.count(F.lit(1)).over(w).alias("_n"))
+    rows = (features.join(F.broadcast(sizes), key)
+            .withColumn("part", F.pmod(F.xxhash64(feature), F.col("_parts")).cast("int"))
+            .select(*collection, feature, seq.cast("long").alias("_seq"), F.count(F.lit(1)).over(w).alias("_n")))
     body = F.when(F.col("_seq") > 1, F.concat(F.lit(","), F.col(feature))).otherwise(F.col(feature))
     lines = F.array(
         F.struct(F.lit(0).cast("long").alias("pos"), F.lit(OPEN).alias("value"),
@@ -51,17 +56,8 @@ def write_feature_collections(features: DataFrame, path: str, key: str, feature:
         F.struct(F.lit(2**62).cast("long").alias("pos"), F.lit(CLOSE).alias("value"),
                  (F.col("_seq") == F.col("_n")).alias("keep")),
     )
-    exploded = rows.select(key, F.explode(F.filter(lines, lambda x: x["keep"])).alias("l")).select(
-        key, "l.pos", "l.value")
-    (exploded.repartition(key).sortWithinPartitions(key, "pos").select(key, "value")
-     .write.partitionBy(key).text(path))
-    return path
-
-
-def write_feature_lines(features: DataFrame, path: str, key: str, feature: str = "feature") -> str:
-    """Write newline-delimited GeoJSON, one feature a line, under ``path/<key>=<value>/``.
-
-    A key with many features gets several files, written by as many tasks.
-    """
-    features.select(key, feature).hint("rebalance", key).write.partitionBy(key).text(path)
+    exploded = rows.select(*collection, F.explode(F.filter(lines, lambda x: x["keep"])).alias("l")).select(
+        *collection, "l.pos", "l.value")
+    (exploded.repartition(*collection).sortWithinPartitions(*collection, "pos").select(*collection, "value")
+     .write.partitionBy(*collection).text(path))
     return path

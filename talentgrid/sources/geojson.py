@@ -25,6 +25,15 @@ def _features_from_lines(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.from_json(text, _FEATURE).alias("f")).select("f.*").filter(F.col("type") == "Feature")
 
 
+def read_feature_lines(spark: SparkSession, path: str) -> DataFrame:
+    """(feature, year) of collections with one feature on each line: its text, and the year among its properties."""
+    lines = spark.read.option("recursiveFileLookup", True).text(path)
+    text = F.regexp_replace(F.col("value"), r"^\s*,|,\s*$", "")
+    return (lines.select(text.alias("feature")).filter(F.get_json_object("feature", "$.type") == "Feature")
+            .select("feature", F.coalesce(F.get_json_object("feature", "$.properties.year"),
+                                          F.get_json_object("feature", "$.properties.YEAR")).cast("int").alias("year")))
+
+
 def _features_from_documents(spark: SparkSession, path: str) -> DataFrame:
     """Features of arbitrary FeatureCollection files, one document per file."""
     schema = T.StructType([T.StructField("features", T.ArrayType(_FEATURE))])

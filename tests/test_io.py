@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from talentgrid.jobs.ingest import failed_supply_files
-from talentgrid.sinks.geojson import feature_json, write_feature_collections, write_feature_lines
+from talentgrid.sinks.geojson import feature_json, write_feature_collections
 from talentgrid.sinks.writers import publish_table, read_partition, write_csv, write_partitioned
 from talentgrid.sources import ingest
 from talentgrid.sources.geojson import read_boundaries
@@ -141,9 +141,13 @@ def test_csv_input_reads_na_and_empty_as_missing(spark):
     assert got == [("Ash", None, "1001", None), ("Elm", None, None, None), ("Oak, North", "Tennessee", "47001", 100)]
 
 
-def test_feature_lines_keep_every_feature_of_a_key(spark):
+def test_years_with_many_features_get_several_collections(spark):
     points = spark.range(50).select((F.col("id") % 3).alias("year"), F.col("id").alias("n"))
     features = points.select("year", feature_json("Point", F.array(F.lit(1.5), F.lit(2.5)), ["n"]).alias("feature"))
-    path = write_feature_lines(features, f"{fresh()}/points", "year")
-    back = spark.read.schema("properties struct<n: long>, year long").json(path)
-    assert {(r.year, r.n) for r in back.select("year", "properties.n").collect()} == {(i % 3, i) for i in range(50)}
+    path = Path(write_feature_collections(features, f"{fresh()}/points", "year", most=6))
+    found = []
+    for folder in path.glob("year=*/part=*"):
+        collection = json.loads("".join(f.read_text() for f in folder.glob("*.txt")))
+        assert collection["type"] == "FeatureCollection" and len(list(folder.glob("*.txt"))) == 1
+        found += [(int(folder.parent.name[5:]), f["properties"]["n"]) for f in collection["features"]]
+    assert sorted(found) == sorted((i % 3, i) for i in range(50)) and len(list(path.glob("year=*/part=*"))) > 3
