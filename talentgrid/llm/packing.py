@@ -31,7 +31,7 @@ TOLERATED_WASTE = 0.02
 # Longer words are rare; the tokenizer takes them one by one.
 LONGEST_MERGED = 40
 # Words whose ids a worker process remembers, about 200 bytes each.
-REMEMBERED_WORDS = 1_200_000
+REMEMBERED_WORDS = 500_000
 
 PIECES = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int64()), ("ids", pa.binary()),
                     ("doc_tokens", pa.int64()), ("sequence_id", pa.int64()), ("offset", pa.int64())])

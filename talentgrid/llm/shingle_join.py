@@ -29,7 +29,7 @@ from talentgrid.operators.checks import materialize_table
 # passages that many documents share out of the first n-grams. Its size is bounded: 4 MB.
 COMMON = 1 << 18
 # N-grams among which a task looks for repeated ones.
-COUNTED_TOGETHER = 2_000_000
+COUNTED_TOGETHER = 1_000_000
 # Similar sets share at least one n-gram more among their first ones for every SPARE that a set has.
 SPARE = 25
 # Sets that are joined in one tree; larger groups are joined block by block.
