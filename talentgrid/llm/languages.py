@@ -34,7 +34,7 @@ def letter_groups(text: bytes) -> np.ndarray:
 
 
 def has_letter(text: bytes | None) -> bool:
-    return bool(text) and any(map(str.isalpha, text.decode()))
+    return bool(text) and any(map(str.isalpha, text.decode("utf-8", "replace")))
 
 
 def proportions(counts: np.ndarray, likelihood: np.ndarray) -> tuple[np.ndarray, float]:

@@ -107,19 +107,29 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
         .withColumn("part", F.col("target") - F.col("whole") * F.col("source_size")), "mix_targets")
     partly = targets.filter(F.col("part") > 0).select("source", "part")
     limits = _thresholds(sizes, partly)
+    # All that is added for the time being is in one column whose name no other column has.
+    own = unused_name(docs, "plan")
     plan = materialize_table(
         targets.alias("t").join(limits.alias("l"), F.expr("t.source <=> l.source"), "left")
-        .select(F.col("t.source").alias("_source"), "source_size", "target", "whole",
-                F.coalesce("threshold", F.lit(-1)).alias("_threshold")), "mix_plan")
-    under = document_hash(F.col("doc_id"), F.col("text")) <= F.col("_threshold")
-    return (docs.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("size", word_count(F.col("text")))
-            .withColumn("copies", F.col("whole") + under.cast("int"))
-            .withColumn("taken", F.col("size") * F.col("copies"))
-            .select(*docs.columns, *added))
+        .select(F.struct("t.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(-1)).alias("threshold"))
+                .alias(own)), "mix_plan")
+    under = document_hash(F.col("doc_id"), F.col("text")) <= F.col(f"{own}.threshold")
+    size, copies = word_count(F.col("text")), F.col(f"{own}.whole") + under.cast("int")
+    return (docs.join(plan, F.col("source").eqNullSafe(F.col(f"{own}.source")))
+            .select(*[F.col(f"`{c}`") for c in docs.columns], size.alias("size"), F.col(f"{own}.source_size"),
+                    F.col(f"{own}.target"), copies.alias("copies"), (size * copies).alias("taken")))
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name in taken:
+        name += "_"
+    return name
 
 
 def repeat_taken(mixed: DataFrame, columns: list[str]) -> DataFrame:
     """One row for every copy that :func:`mix_sources` takes, with ``columns`` only."""
+    copy = unused_name(mixed, "copy")
     return (mixed.filter(F.col("copies") > 0)
-            .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns))
+            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns))
