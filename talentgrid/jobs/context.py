@@ -166,4 +166,5 @@ class Inputs:
 
     @cached_property
     def supply(self) -> DataFrame:
-        return self.supply_rows.select(*supply_plans.SUPPLY_COLUMNS)
+        """The clean supply fact; its rows are in no order, so none is looked up."""
+        return supply_plans.build_supply(self.table("completions"), self.canonical_names, self.labels)

@@ -41,16 +41,35 @@ def _features_from_documents(spark: SparkSession, path: str) -> DataFrame:
     return docs.select(F.explode("features").alias("f")).select("f.*")
 
 
+def _features_cut_apart(spark: SparkSession, path: str) -> DataFrame:
+    """Features of collections of any size and on any number of lines, each file read by several tasks.
+
+    Files are cut at the type of each feature, which must be its first member.
+    What does not read as a feature then fails the job, so none is lost.
+    """
+    mark = '"Feature"'
+    pieces = spark.read.option("recursiveFileLookup", True).option("lineSep", mark).text(path)
+    # Every piece but a file's first one is the rest of a feature, then the start of the next one.
+    pieces = pieces.filter(~F.col("value").rlike(r'(?s)^\s*\{.*"FeatureCollection"'))
+    feature = F.from_json(F.concat(F.lit('{"type":' + mark), F.col("value")), _FEATURE)
+    wrong = F.raise_error(F.lit(f"{path}: a feature does not begin with its type; read it as a document"))
+    return (pieces.select(feature.alias("f"))
+            .select(F.when(F.col("f.geometry").isNull() & F.col("f.properties").isNull(), wrong).otherwise(F.col("f")).alias("f"))
+            .select("f.*"))
+
+
 def read_boundaries(spark: SparkSession, path: str, id_property: str = "cz20",
-                    one_feature_per_line: bool = False) -> DataFrame:
+                    one_feature_per_line: bool = False, type_first: bool = False) -> DataFrame:
     """One row per feature: (cz20 int, geometry as polygon/ring/vertex/ordinate arrays).
 
     Coordinates are read as text and parsed by geometry type, so Polygon and
     MultiPolygon features (arrays of different depth) share one column.
-    ``one_feature_per_line`` lets Spark split large files that are laid out so.
+    ``one_feature_per_line`` lets Spark split large files that are laid out so,
+    and ``type_first`` those of any layout whose features begin with their type.
     Raises ``ValueError`` if there is no feature.
     """
-    feats = (_features_from_lines if one_feature_per_line else _features_from_documents)(spark, path)
+    read = _features_from_lines if one_feature_per_line else _features_cut_apart if type_first else _features_from_documents
+    feats = read(spark, path)
     if feats.isEmpty():
         raise ValueError(f"no GeoJSON features in {path}")
     coords = F.col("geometry.coordinates")

@@ -6,6 +6,7 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -151,3 +152,28 @@ def test_years_with_many_features_get_several_collections(spark):
         assert collection["type"] == "FeatureCollection" and len(list(folder.glob("*.txt"))) == 1
         found += [(int(folder.parent.name[5:]), f["properties"]["n"]) for f in collection["features"]]
     assert sorted(found) == sorted((i % 3, i) for i in range(50)) and len(list(path.glob("year=*/part=*"))) > 3
+
+
+def test_one_long_line_of_features_is_read_by_several_tasks(spark):
+    def feature(i):
+        square = [[[i, 0.5], [i + 1.0, 0.5], [i + 1.0, 2], [i, 0.5]]]
+        return {"type": "Feature", "properties": {"cz20": i, "name": f"A {{Feature}} é {i}"}, "id": i,
+                "geometry": {"type": "Polygon", "coordinates": square}}
+
+    folder = Path(fresh())
+    (folder / "one.json").write_text(json.dumps({"type": "FeatureCollection", "features": [feature(i) for i in range(3000)]}))
+    (folder / "two.json").write_text(json.dumps({"type": "FeatureCollection", "features": [feature(3000)]}, indent=2))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "50000")
+    try:
+        cut = read_boundaries(spark, str(folder), type_first=True)
+        assert cut.rdd.getNumPartitions() > 4
+        got = {r.cz20: r.geometry for r in cut.collect()}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    assert len(got) == 3001 and got == {r.cz20: r.geometry for r in read_boundaries(spark, str(folder)).collect()}
+    last = folder / "type_last"
+    last.mkdir()
+    (last / "a.json").write_text('{"features":[{"properties":{"cz20":1},"geometry":null,"type":"Feature"}],"type":"FeatureCollection"}')
+    with pytest.raises(Exception, match="does not begin with its type"):
+        read_boundaries(spark, str(last), type_first=True).collect()
