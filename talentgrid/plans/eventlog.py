@@ -90,10 +90,10 @@ def active_at(sessions: DataFrame, moments: DataFrame, block_ms: int = 600_000)
             .select("at", (F.col("within") + F.col("carried")).alias("active_sessions")))
 
 
-def latency_by_load(durations: DataFrame, sessions: DataFrame) -> DataFrame:
+def latency_by_load(durations: DataFrame, sessions: DataFrame, block_ms: int = 600_000) -> DataFrame:
     """Interaction waits by the number of sessions active when they began."""
     waits = interaction_waits(durations).select(F.col("start_ms").alias("at"), "duration_ms")
-    return latency_stats(waits.join(active_at(sessions, waits), "at"), ["active_sessions"], "duration_ms")
+    return latency_stats(waits.join(active_at(sessions, waits, block_ms), "at"), ["active_sessions"], "duration_ms")
 
 
 def session_failures(events: DataFrame, sessions: DataFrame, fail_event: str = "PLAYBACK_FAIL") -> DataFrame:

@@ -58,7 +58,7 @@ def test_zone_layer_files_are_feature_collections_per_year(spark, small_root, tm
     write_feature_collections(layer, out, "year", order="feature_id")
     for folder in Path(out).glob("year=*"):
         year = int(folder.name.split("=")[1])
-        doc = json.loads("".join(p.read_text() for p in folder.glob("*.txt")))
+        doc = json.loads("".join(p.read_text() for p in folder.rglob("*.txt")))
         assert doc["type"] == "FeatureCollection" and len(doc["features"]) == per_year[year]
         assert [f["id"] for f in doc["features"]] == list(range(1, per_year[year] + 1))
     assert len(list(Path(out).glob("year=*"))) == len(per_year)
