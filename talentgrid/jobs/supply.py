@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from talentgrid.jobs.context import SUPPLY_INPUTS, Inputs
-from talentgrid.operators.checks import assert_empty
+from talentgrid.operators.checks import assert_empty, materialize_table
+from talentgrid.plans import competitors, geometry
 from talentgrid.plans import supply as plans
 from talentgrid.session import run_folder
 from talentgrid.sinks.versions import read_published
@@ -117,6 +118,19 @@ def zone_supply_demand_comparison(spark: SparkSession, root: str) -> DataFrame:
     return plans.zone_supply_demand_comparison(inputs.supply, inputs.demand)
 
 
+def regional_supply_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Target postings beside target completions in each zone's region, as graduates also find work next door."""
+    inputs = Inputs(spark, root)
+    comparison = materialize_table(plans.zone_supply_demand_comparison(inputs.supply, inputs.demand), "zone_comparison")
+    borders = geometry.bordering_zones(geometry.clean_rings(inputs.table("zone_shapes")))
+    return plans.regional_supply_demand(comparison, borders, inputs.labels)
+
+
+def programme_competitors(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest other institutions awarding each programme of each institution."""
+    return competitors.programme_competitors(competitors.programme_awards(Inputs(spark, root).table("completions")))
+
+
 def table_profile(spark: SparkSession, root: str) -> DataFrame:
     """Row count and year range of the supply and demand facts."""
     inputs = Inputs(spark, root)

@@ -137,19 +137,31 @@ def clean_rings(shapes: DataFrame) -> DataFrame:
     )
 
 
-def outline_edges(cleaned: DataFrame) -> DataFrame:
-    """Edges that belong to exactly one ring: the outline of all zones together.
-
-    Each edge is undirected, written with its endpoints in (x, y) order.
-    """
+def _undirected_edges(cleaned: DataFrame) -> DataFrame:
+    """(cz20, x1, y1, x2, y2) of every ring edge, with its endpoints in (x, y) order."""
     e = _edges(cleaned)
     first = (F.col("x1") < F.col("x2")) | ((F.col("x1") == F.col("x2")) & (F.col("y1") <= F.col("y2")))
-    norm = e.select(
-        F.when(first, F.col("x1")).otherwise(F.col("x2")).alias("x1"),
+    return e.select(
+        "cz20", F.when(first, F.col("x1")).otherwise(F.col("x2")).alias("x1"),
         F.when(first, F.col("y1")).otherwise(F.col("y2")).alias("y1"),
         F.when(first, F.col("x2")).otherwise(F.col("x1")).alias("x2"),
         F.when(first, F.col("y2")).otherwise(F.col("y1")).alias("y2"))
-    return norm.groupBy("x1", "y1", "x2", "y2").count().filter(F.col("count") == 1).drop("count")
+
+
+def outline_edges(cleaned: DataFrame) -> DataFrame:
+    """Edges that belong to exactly one ring: the outline of all zones together.
+
+    Each edge is undirected, written with its endpoints in (x, y) order.
+    """
+    return (_undirected_edges(cleaned).groupBy("x1", "y1", "x2", "y2").count()
+            .filter(F.col("count") == 1).drop("count"))
+
+
+def bordering_zones(cleaned: DataFrame) -> DataFrame:
+    """(cz20, neighbour) of different zones whose rings have an edge in common, both ways round."""
+    edges = _undirected_edges(cleaned).distinct()
+    return (edges.join(edges.withColumnRenamed("cz20", "neighbour"), ["x1", "y1", "x2", "y2"])
+            .filter("cz20 <> neighbour").select("cz20", "neighbour").distinct())
 
 
 def lonlat_geometry(cleaned: DataFrame) -> DataFrame:

@@ -264,6 +264,29 @@ def zone_supply_demand_comparison(supply: DataFrame, demand: DataFrame, first_ye
                              ratio_if_positive("target_postings", "target_completions"))
 
 
+def regional_supply_demand(comparison: DataFrame, borders: DataFrame, labels: DataFrame) -> DataFrame:
+    """Target postings per target completion of each zone's region: the zone and those bordering it.
+
+    ``comparison`` has the rows of :func:`zone_supply_demand_comparison` and
+    ``borders`` (cz20, neighbour) both ways round. Neighbours without a label
+    are left out; one without a row in a year adds nothing to that year.
+    """
+    zones = labels.select("cz", "cz_label").distinct()
+    near = (borders.join(zones.withColumnRenamed("cz", "cz20"), "cz20")
+            .join(zones.select(F.col("cz").alias("neighbour"), F.col("cz_label").alias("near_label")), "neighbour")
+            .select("cz_label", "near_label"))
+    counts = near.groupBy("cz_label").agg(F.count("*").cast("int").alias("n"))
+    around = (near.join(comparison.withColumnRenamed("cz_label", "near_label"), "near_label").groupBy("cz_label", "year")
+              .agg(F.sum("target_completions").alias("completions"), F.sum("target_postings").alias("postings")))
+    region = (comparison.join(counts, "cz_label", "left").join(around, ["cz_label", "year"], "left")
+              .select("cz_label", "year", F.coalesce("n", F.lit(0)).alias("n_neighbours"),
+                      (F.col("target_completions") + F.coalesce("completions", F.lit(0))).alias("region_completions"),
+                      (F.col("target_postings") + F.coalesce("postings", F.lit(0))).alias("region_postings"),
+                      F.col("postings_per_completion").alias("zone_ratio")))
+    return region.select("cz_label", "year", "n_neighbours", "region_completions", "region_postings",
+                         ratio_if_positive("region_postings", "region_completions").alias("region_ratio"), "zone_ratio")
+
+
 def institution_points(location_summary: DataFrame) -> DataFrame:
     """Institution point layer rows: coordinates present, share-scaled symbol size (2 to 10)."""
     share = F.col("inst_pct_target_tot")
