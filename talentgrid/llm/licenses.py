@@ -2,9 +2,11 @@
 
 Hashes of all word pairs of a document are joined to the word pairs of known
 notices. A pair at word p that matches position q of a notice votes for the
-diagonal p - q; neighbouring diagonals, which inserted or missing words cause,
-are merged into one span, and a span counts when enough of the notice's words
-are found in it, with one that tells the notice from similar ones. A changed
+diagonal p - q. Inserted or missing words move the rest of a notice to a
+neighbouring diagonal, so each diagonal is merged with those up to SLACK further
+on into one span, which is thereby hardly longer than the notice. A span counts
+when enough of the notice's words are found in it, with one that tells the
+notice from similar ones. A changed
 second or last but one word leaves the outermost word without a pair, so that
 word is also paired with the one after next.
 """
@@ -41,12 +43,19 @@ PHRASES = (
 NOTICES = (
     Notice("mit", "permission is hereby granted free of charge to any person obtaining a copy",
            key="permission person"),
+    Notice("mit", "the above copyright notice and this permission notice shall be included in all copies or "
+                  "substantial portions of the software", key="substantial portions"),
+    Notice("isc", "permission to use copy modify and or distribute this software for any purpose with or without fee "
+                  "is hereby granted", key="distribute fee"),
     Notice("apache", "licensed under the apache license version 2 0", key="apache"),
     Notice("gpl", "you can redistribute it and or modify it under the terms of the gnu general public license",
            key="gnu general"),
     Notice("lgpl", "gnu lesser general public license"),
+    Notice("agpl", "gnu affero general public license"),
     Notice("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
            key="redistribution binary"),
+    Notice("bsd", "the names of its contributors may be used to endorse or promote products derived from this software",
+           key="contributors endorse"),
     Notice("mpl", "subject to the terms of the mozilla public license", key="mozilla"),
     Notice("cc-by", "licensed under cc by 4 0"),
     Notice("cc-by-nc", "licensed under cc by nc 4 0"),
@@ -119,17 +128,14 @@ def scan_licenses(docs: DataFrame, phrases: tuple[Notice, ...] = PHRASES,
              .agg(F.collect_set("q").alias("found"), F.flatten(F.collect_set("covers")).alias("covers"),
                   F.max("is_key").alias("is_key"), F.min("p").alias("p")))
 
-    along = Window.partitionBy("row", "notice").orderBy("diagonal")
-    apart = F.col("exact") | (F.col("diagonal") - F.lag("diagonal").over(along) > SLACK)
+    onward = Window.partitionBy("row", "notice").orderBy("diagonal").rangeBetween(0, SLACK)
 
-    def distinct(places):
-        return F.size(F.array_distinct(F.flatten(F.collect_list(places))))
+    def in_span(places):
+        return F.when(F.col("exact"), F.size(places)).otherwise(
+            F.size(F.array_distinct(F.flatten(F.collect_list(places).over(onward)))))
 
-    spans = (votes.withColumn("apart", F.coalesce(apart, F.lit(True)).cast("int"))
-             .withColumn("span", F.sum("apart").over(along))
-             .groupBy("row", "doc_id", "notice", "label", "exact", "has_key", "n_notice", "span")
-             .agg(distinct("found").alias("found"), distinct("covers").alias("covers"),
-                  F.max("is_key").alias("is_key"), F.min("p").alias("p")))
+    spans = votes.select("row", "doc_id", "notice", "label", "has_key", "n_notice", "p", in_span("found").alias("found"),
+                         in_span("covers").alias("covers"), F.max("is_key").over(onward).alias("is_key"))
     part = F.col("found") / (F.col("n_notice") - 1)
     enough = F.when(F.col("has_key"), F.col("is_key") & (F.col("covers") / F.col("n_notice") >= MIN_COVERAGE)).otherwise(part == 1)
     is_base = (F.col("notice") >= 0) & (F.col("notice") < len(phrases)) & (part == 1)

@@ -2,9 +2,10 @@
 
 Every document gets a fixed 60-bit hash. Word counts are summed by source and
 leading hash bits, the bucket in which a source's word budget runs out is
-refined by further bits, and a document is taken when its hash is at or below
-the threshold found. No rows are sorted, and the same documents are taken in
-every run.
+refined by further bits, and a document is taken when its hash is below the
+threshold found. The document at the threshold is taken up to the word with
+which the budget is spent. No rows are sorted, and the same documents are taken
+in every run.
 """
 
 from __future__ import annotations
@@ -59,9 +60,9 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], most: int) -> Dat
 
 
 def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Add to ``budgets`` (source, part) the hash ``threshold`` below which the words add up to ``part``.
+    """For each of ``budgets`` (source, part) the hash ``threshold`` at which the words add up to ``part``.
 
-    The boundary document is taken if that brings the sum nearer to ``part``.
+    ``share`` is the part of the words at the threshold itself that belongs to it.
     """
     found = budgets.withColumns({"bucket": F.lit(0).cast("long"), "below": F.lit(0).cast("long")})
     width = HASH_BITS
@@ -79,8 +80,8 @@ def _thresholds(sizes: DataFrame, budgets: DataFrame) -> DataFrame:
             .select("source", "r.bucket", "r.part", (F.col("r.upto") - F.col("r.words")).alias("below"), "r.upto"),
             "mix_boundary")
         width = shift
-    take_it = F.col("upto") - F.col("part") <= F.col("part") - F.col("below")
-    return found.select("source", F.when(take_it, F.col("bucket")).otherwise(F.col("bucket") - 1).alias("threshold"))
+    share = (F.col("part") - F.col("below")) / (F.col("upto") - F.col("below"))
+    return found.select("source", F.col("bucket").alias("threshold"), share.alias("share"))
 
 
 def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int = 3) -> DataFrame:
@@ -88,13 +89,14 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
 
     Adds to the columns of ``docs`` (doc_id, text, source and any others):
     ``size`` (words), ``source_size``, ``target`` (words wanted of its source),
-    ``copies`` (0 to ``most``) and ``taken`` (words taken, repeats counted).
+    ``copies`` (whole ones taken, 0 to ``most``), ``part_words`` (words taken of
+    one more copy, from its start) and ``taken`` (all words taken, repeats counted).
     Columns of those names are replaced. A source whose target exceeds its
     size is taken whole as often as fits, then in part. Rows that repeat both
-    id and text share a hash and are taken together. NULL texts have size 0;
+    id and text share a hash and are taken alike. NULL texts have size 0;
     an empty table gives an empty result.
     """
-    added = ("size", "source_size", "target", "copies", "taken")
+    added = ("size", "source_size", "target", "copies", "part_words", "taken")
     docs = docs.drop(*added)
     sizes = materialize_table(
         docs.select("source", document_hash(F.col("doc_id"), F.col("text")).alias("hash"),
@@ -111,13 +113,15 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (1, 2, 3), most: int
     own = unused_name(docs, "plan")
     plan = materialize_table(
         targets.alias("t").join(limits.alias("l"), F.expr("t.source <=> l.source"), "left")
-        .select(F.struct("t.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(-1)).alias("threshold"))
-                .alias(own)), "mix_plan")
-    under = document_hash(F.col("doc_id"), F.col("text")) <= F.col(f"{own}.threshold")
-    size, copies = word_count(F.col("text")), F.col(f"{own}.whole") + under.cast("int")
+        .select(F.struct("t.source", "source_size", "target", "whole", F.coalesce("threshold", F.lit(-1)).alias("threshold"),
+                         "share").alias(own)), "mix_plan")
+    place, threshold = document_hash(F.col("doc_id"), F.col("text")), F.col(f"{own}.threshold")
+    size, copies = word_count(F.col("text")), F.col(f"{own}.whole") + (place < threshold).cast("int")
+    part_words = F.when(place == threshold, F.round(size * F.col(f"{own}.share"))).otherwise(0).cast("long")
     return (docs.join(plan, F.col("source").eqNullSafe(F.col(f"{own}.source")))
             .select(*[F.col(f"`{c}`") for c in docs.columns], size.alias("size"), F.col(f"{own}.source_size"),
-                    F.col(f"{own}.target"), copies.alias("copies"), (size * copies).alias("taken")))
+                    F.col(f"{own}.target"), copies.alias("copies"), part_words.alias("part_words"),
+                    (size * copies + part_words).alias("taken")))
 
 
 def unused_name(df: DataFrame, name: str) -> str:
@@ -128,8 +132,23 @@ def unused_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def first_words(text: Column, n: Column) -> Column:
+    """``text`` up to the end of its word number ``n``."""
+    return F.array_join(F.slice(F.regexp_extract_all(text, F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), F.lit(1), n), "")
+
+
 def repeat_taken(mixed: DataFrame, columns: list[str]) -> DataFrame:
-    """One row for every copy that :func:`mix_sources` takes, with ``columns`` only."""
+    """One row for every copy that :func:`mix_sources` takes, with ``columns`` only.
+
+    A copy taken in part has the text up to its last word taken, and its
+    length in ``n_chars`` if there is such a column.
+    """
     copy = unused_name(mixed, "copy")
-    return (mixed.filter(F.col("copies") > 0)
-            .withColumn(copy, F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns))
+    in_part = F.col(copy) > F.col("copies")
+    text = F.when(in_part, first_words(F.col("text"), F.col("part_words").cast("int"))).otherwise(F.col("text"))
+    number = F.col("copies") + (F.col("part_words") > 0).cast("int")
+    rows = mixed.filter(number > 0).withColumn(copy, F.explode(F.sequence(F.lit(1), number)))
+    changed = {"text": text}
+    if "n_chars" in columns:
+        changed["n_chars"] = F.when(in_part, F.length(text)).otherwise(F.col("n_chars")).cast(mixed.schema["n_chars"].dataType)
+    return rows.withColumns(changed).select(*[F.col(f"`{c}`") for c in columns])

@@ -63,7 +63,7 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Words taken of every document when its sources are mixed 1 : 2 : 3."""
     return mixing.mix_sources(read(spark, folder, "documents")).select(
-        "doc_id", "size", "source_size", "target", "taken", "copies")
+        "doc_id", "size", "source_size", "target", "taken", "copies", "part_words")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

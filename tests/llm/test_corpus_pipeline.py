@@ -37,7 +37,7 @@ def test_mixing_with_columns_named_like_its_own(spark):
     assert mixed.count() == 30 and mixed.columns[:len(names)] == names
     copies = repeat_taken(mixed, names)
     assert copies.columns == names and copies.select("plan", "copy", "_copy").distinct().count() == 1
-    assert copies.count() == mixed.agg(F.sum("copies")).first()[0]
+    assert copies.count() == mixed.agg(F.sum(F.col("copies") + (F.col("part_words") > 0).cast("int"))).first()[0]
 
 
 def test_texts_that_are_not_valid_utf8(spark):

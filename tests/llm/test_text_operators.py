@@ -169,6 +169,15 @@ def test_license_notice_with_a_replaced_or_missing_word(spark):
     assert {r.doc_id: r.labels for r in got} == want
 
 
+def test_license_words_far_apart_are_no_notice(spark):
+    rows = []
+    for i, notice in enumerate(n for n in NOTICES if n.key):
+        words = notice.words.split()
+        rows.append((i, " ".join(w + " filler filler" * (k % 2) for k, w in enumerate(words))))
+    got = scan_licenses(spark.createDataFrame(rows, "doc_id long, text string"), phrases=()).collect()
+    assert [r.labels for r in got] == [""] * len(rows)
+
+
 def test_similar_license_notices_stay_apart(spark):
     texts = {"licensed under CC BY-NC 4.0": "cc-by-nc", "licensed under CC BY-SA 4.0": "cc-by-sa", "licensed under CC BY 4.0": "cc-by",
              "Creative Commons Attribution-NonCommercial 4.0": "", "subject to the terms of the Eclipse Public License": "",
@@ -278,23 +287,51 @@ def test_vector_links_match_brute_force(spark):
     assert all(got[i] == (0, i, True) for i in range(202, 207))
 
 
+def plain_targets(sizes, most=3):
+    """Shares by weight of all words; what is over ``most`` times a source goes to the others, again and again."""
+    weight = {s: 1 + k % 3 for k, s in enumerate(sorted(sizes, key=lambda s: (s is None, s or "")))}
+    full, rest = {}, dict(sizes)
+    while rest:
+        left = sum(sizes.values()) - sum(full.values())
+        share = {s: left * weight[s] / sum(weight[t] for t in rest) for s in rest}
+        over = [s for s in rest if share[s] > most * sizes[s]]
+        if not over:
+            return full | share
+        full |= {s: most * rest.pop(s) for s in over}
+    return full
+
+
 def test_mix_reaches_targets(docs, nothing):
     mixed = mix_sources(docs)
     rows = mixed.collect()
-    total, taken, target, longest = Counter(), Counter(), {}, 9000
+    total, taken, target = Counter(), Counter(), {}
     for r in rows:
         assert r["size"] == n_words(r.text) and 0 <= r.taken <= 3 * r["size"]
         total[r.source] += r["size"]
         taken[r.source] += r.taken
         target[r.source] = r.target
-    assert abs(sum(target.values()) - sum(total.values())) < 1e-6 * sum(total.values())
-    assert all(target[s] <= 3 * total[s] + 1e-6 for s in total)
-    assert all(abs(taken[s] - target[s]) <= (longest if s == "s2" else 60) for s in total)
+    assert target == pytest.approx(plain_targets(total))
+    # Rows that repeat the document at the threshold are rounded one by one.
+    assert all(abs(taken[s] - target[s]) <= 2 for s in total)
     assert sorted(map(str, rows)) == sorted(map(str, mix_sources(docs).collect()))
-    assert repeat_taken(mixed, ["doc_id"]).count() == sum(r.copies for r in rows)
+    copies = repeat_taken(mixed, ["text", "source"]).collect()
+    assert Counter({s: sum(n_words(r.text) for r in copies if r.source == s) for s in total}) == taken
     assert mix_sources(nothing).count() == 0
 
 
+def test_mix_takes_part_of_a_single_document(spark):
+    text = "  one\ttwo\n" + "three  " * 98
+    docs = spark.createDataFrame([(1, text, "a", len(text)), (2, text.upper(), "b", len(text))],
+                                 "doc_id long, text string, source string, n_chars int")
+    mixed = mix_sources(docs)
+    assert {r.source: r.taken for r in mixed.collect()} == {"a": 67, "b": 133}
+    copies = repeat_taken(mixed, docs.columns)
+    assert copies.schema == docs.schema
+    got = sorted(copies.collect())
+    assert [(r.source, n_words(r.text)) for r in got] == [("a", 67), ("b", 33), ("b", 100)]
+    assert all(text.lower().startswith(r.text.lower()) and r.n_chars == len(r.text) for r in got)
+
+
 def test_languages(docs, nothing):
     rows = {r.doc_id: r for r in identify_languages(docs).collect()}
     assert all(rows[i].lang_pred == ("de" if i % 3 else "en") for i in range(60))
