@@ -9,10 +9,11 @@ marks, and table cells in aligned columns.
 from __future__ import annotations
 
 import re
-from collections import Counter
+import textwrap
+from bisect import bisect_left
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
-from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -29,7 +30,7 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 SPACED = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "pre", "blockquote", "table", "figure"}
 BLOCKS = SPACED | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "address",
                    "li", "dt", "dd", "tr", "td", "th", "thead", "tbody", "tfoot", "caption", "form", "fieldset",
-                   "figcaption", "details", "summary", "center"}
+                   "figcaption", "details", "summary", "center", "dialog", "option"}
 # A start tag ends these open elements, unless one of the listed containers lies between.
 _CELLS, _LISTS = {"td", "th", "caption"}, {"ul", "ol"}
 _SCOPES = _CELLS | {"table", "foreignobject"}
@@ -38,9 +39,12 @@ ENDS = {"li": ({"li"}, _LISTS), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"
         "thead": ({"tr", "thead", "tbody", "tfoot", *_CELLS}, {"table"}),
         "a": ({"a"}, _SCOPES), "button": ({"button"}, _SCOPES), "option": ({"option"}, _SCOPES)}
 ENDS["tbody"] = ENDS["tfoot"] = ENDS["thead"]
-_HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.I)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(visible|hidden|collapse)", re.I)
+# Browsers let a cell cross so many columns and rows at most.
+MOST_ACROSS, MOST_DOWN = 1000, 65534
 _SPACE = re.compile(r"[ \t\n\r\f]+")
-# Longer cells don't widen their column; the cells after them start on the next line.
+# Cells with others beside them are wrapped at this width. Cells after a longer word start on the next line.
 WIDEST_COLUMN = 40
 # Tables of many columns get narrower ones, so that the space before their last cells stays in proportion.
 WIDEST_TABLE = 4000
@@ -49,16 +53,23 @@ WIDEST_TABLE = 4000
 class Element:
     """A block, a drawing or its text, or an inline element that is not shown or lies in one of the same name.
 
-    Other inline tags leave their text in the block.
+    Other inline tags leave their text in the block. ``start`` is the first
+    number of a list; a cell goes over ``across`` columns and ``down`` rows.
+    Elements within one that is not ``seen`` may be seen again.
     """
 
-    __slots__ = ("children", "start", "tag")
+    __slots__ = ("across", "children", "down", "seen", "start", "tag")
 
-    def __init__(self, tag: str, start: int = 1):
-        self.tag, self.start = tag, start
+    def __init__(self, tag: str, seen: bool = True, start: int = 1, across: int = 1, down: int = 1):
+        self.tag, self.seen, self.start, self.across, self.down = tag, seen, start, across, down
         self.children: list[Element | str] = []
 
 
+def number(text: str | None, default: int = 1) -> int:
+    """The whole number in an attribute."""
+    return int(text) if re.fullmatch(r"\d{1,9}", text or "", re.A) else default
+
+
 class TreeBuilder(HTMLParser):
     """Builds the tree of what is shown, adding end tags that are left out."""
 
@@ -89,7 +100,7 @@ class TreeBuilder(HTMLParser):
         return False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in BLOCKS:
+        if tag in BLOCKS and tag != "option":
             self._close_nearest({"p"}, _SCOPES)
         if tag in ENDS:
             ends, limits = ENDS[tag]
@@ -99,14 +110,19 @@ class TreeBuilder(HTMLParser):
         style, drawing = given.get("style") or "", self._count["svg"] > 0
         if drawing:
             style += f";display:{given.get('display') or ''};visibility:{given.get('visibility') or ''}"
-        hidden = (tag in UNSEEN or "hidden" in given or bool(_HIDDEN_STYLE.search(style))
-                  or (drawing and tag in UNDRAWN))
+        hidden = (tag in UNSEEN or "hidden" in given or bool(_NO_DISPLAY.search(style))
+                  or (tag == "dialog" and "open" not in given) or (drawing and tag in UNDRAWN))
+        visibility = _VISIBILITY.search(style)
+        seen = visibility[1].lower() == "visible" if visibility else self._open[-1].seen
         if tag in VOID:
-            if tag in ("br", "hr") and not hidden:
+            if tag in ("br", "hr") and seen and not hidden:
                 self._open[-1].children.append(Element(tag))
-        elif hidden or tag in BLOCKS or tag == "svg" or (drawing and tag in DRAWN) or self._count[tag]:
-            start = given.get("start") or ""
-            element = Element(tag, int(start) if re.fullmatch(r"\d{1,9}", start, re.A) else 1)
+        elif hidden or visibility or tag in BLOCKS or tag == "svg" or (drawing and tag in DRAWN) or self._count[tag]:
+            element = Element(tag, seen, number(given.get("start")))
+            if tag in _CELLS:
+                element.across = max(1, min(number(given.get("colspan")), MOST_ACROSS))
+                # A cell over 0 rows goes on to the end.
+                element.down = min(number(given.get("rowspan")) or MOST_DOWN, MOST_DOWN)
             if not hidden:
                 self._open[-1].children.append(element)
             self._open.append(element)
@@ -116,7 +132,7 @@ class TreeBuilder(HTMLParser):
         self._close_nearest({tag}, _SCOPES if tag not in _CELLS | {"table", "tr"} else set())
 
     def handle_data(self, data: str) -> None:
-        if self._open[-1].tag != "svg":
+        if self._open[-1].seen and self._open[-1].tag != "svg":
             self._open[-1].children.append(data)
 
 
@@ -161,25 +177,69 @@ class Flow:
             self._write(lines)
 
 
-def table_lines(rows: list[list[list[str]]]) -> list[str]:
-    """Rows of cells, each a list of lines, with the cells of a column one below the other."""
-    width: list[int] = []
-    widest = max(1, min(WIDEST_COLUMN, WIDEST_TABLE // max(map(len, rows), default=1))) if any(rows) else 1
-    for row in rows:
-        for k, cell in enumerate(row):
-            longest = max((len(line) for line in cell), default=0)
-            width[k:k + 1] = [max(width[k] if k < len(width) else 0, min(longest, widest))]
-    starts = list(accumulate((w + 2 for w in width), initial=0))
+Cell = tuple[list[str], int, int]
+
+
+def place_cells(rows: list[list[Cell]]) -> list[list[tuple[int, int, list[str]]]]:
+    """First column, column after the last, and lines of each cell, past the cells that hang down from earlier rows."""
+    placed: list[list[tuple[int, int, list[str]]]] = []
+    hanging: list[tuple[int, int, int]] = []
+    for r, row in enumerate(rows):
+        hanging = [h for h in hanging if h[2] > r]
+        column, passed, own = 0, 0, []
+        placed.append([])
+        for lines, across, down in row:
+            while passed < len(hanging) and hanging[passed][0] <= column:
+                column = max(column, hanging[passed][1])
+                passed += 1
+            placed[-1].append((column, column + across, lines))
+            if down > 1:
+                # Cells side by side that end in the same row hang as one.
+                joined = own.pop()[0] if own and own[-1][1:] == (column, r + down) else column
+                own.append((joined, column + across, r + down))
+            column += across
+        if own:
+            hanging = sorted(hanging + own)
+    return placed
+
+
+def wrapped(line: str) -> list[str]:
+    """``line`` cut between words to WIDEST_COLUMN; lines that an inner table or verbatim text has laid out stay whole."""
+    text = line.lstrip(" ")
+    if len(line) <= WIDEST_COLUMN or "  " in text:
+        return [line]
+    return textwrap.wrap(line, WIDEST_COLUMN, subsequent_indent=" " * (len(line) - len(text)), expand_tabs=False,
+                         replace_whitespace=False, break_long_words=False, break_on_hyphens=False)
+
+
+def table_lines(rows: list[list[Cell]]) -> list[str]:
+    """The cells of a table, given as lines, columns and rows, with those of a column one below the other."""
+    placed = [[(first, end, lines if cell is row[-1] else [part for line in lines for part in wrapped(line)])
+               for cell in row for first, end, lines in [cell]] for row in place_cells(rows)]
+    # Only columns in which a cell begins matter.
+    columns = sorted({first for row in placed for first, _, _ in row})
+    widest = max(1, min(WIDEST_COLUMN, WIDEST_TABLE // max(1, len(columns))))
+    ending: defaultdict[int, dict[int, int]] = defaultdict(dict)
+    for row in placed:
+        for first, end, lines in row:
+            longest = min(max(map(len, lines), default=0), widest)
+            widths = ending[bisect_left(columns, end)]
+            widths[first] = max(widths.get(first, 0), longest + 2)
+    starts: dict[int, int] = {}
+    start = 0
+    for k, column in enumerate(columns):
+        start = max([start, *(starts[first] + width for first, width in ending[k].items())])
+        starts[column] = start
     lines = []
-    for row in rows:
-        for k in range(max(map(len, row), default=0)):
+    for row in placed:
+        for k in range(max((len(cell) for _, _, cell in row), default=0)):
             line = ""
-            for start, cell in zip(starts, row, strict=False):
+            for first, _, cell in row:
                 if k < len(cell) and cell[k]:
-                    if line and len(line) + 2 > start:
+                    if line and len(line) + 2 > starts[first]:
                         lines.append(line)
                         line = ""
-                    line = line.ljust(start) + cell[k]
+                    line = line.ljust(starts[first]) + cell[k]
             lines.append(line)
     return lines
 
@@ -222,14 +282,15 @@ def render(root: Element) -> str:
                 mark = f"{numbers[-1]}. "
                 numbers[-1] += 1
             first, *rest = flows.pop().lines or [""]
-            flows[-1].insert([(mark + first).rstrip(), *((" " * len(mark) + line).rstrip() for line in rest)])
+            if node.seen or first or rest:
+                flows[-1].insert([(mark + first).rstrip(), *((" " * len(mark) + line).rstrip() for line in rest)])
         elif tag in ("dd", "blockquote"):
             flows[-2].insert([("  " + line).rstrip() for line in flows.pop().lines])
         elif tag in ("td", "th"):
             lines = flows.pop().lines
             if tables:
                 tables[-1] = tables[-1] or [[]]
-                tables[-1][-1].append(lines)
+                tables[-1][-1].append((lines, node.across, node.down))
             else:
                 flows[-1].insert(lines)
         elif tag == "table":

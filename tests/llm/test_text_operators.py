@@ -63,7 +63,7 @@ def test_html_layout():
 def test_html_hidden_inline_elements_end_at_their_own_tag():
     assert page_text("<p>x <span hidden>a<span>b<span>c</span></span>d</span>y <b>z</b>") == "x y z"
     assert page_text("<i style='display:none'>a<b>b</b><i>c</i>d</i><i>e</i> f") == "e f"
-    assert page_text("<a hidden>a<a>b</a> c <option hidden>d<option>e") == "b c e"
+    assert page_text("<a hidden>a<a>b</a> c <option hidden>d<option>e") == "b c\ne"
 
 
 def test_html_text_of_drawings():
@@ -73,8 +73,8 @@ def test_html_text_of_drawings():
     assert page_text(chart) == "Go on\n\nJan 5\nFeb\n\nnote\n\nafter"
 
 
-def test_html_cells_after_long_ones_stay_in_their_column():
-    long = "long " * 12
+def test_html_cells_after_long_words_stay_in_their_column():
+    long = "long_" * 12
     lines = page_text(f"<table><tr><td>a<td>b<td>c<tr><td>{long}<td>d<td>e<tr><td>f<td>{long}<td>g</table>").split("\n")
     assert [line.strip() for line in lines if "long" in line] == [long.strip(), "f" + " " * 41 + long.strip()]
     assert {line.index(x) for line in lines for x in "bd" if x in line} == {42}
@@ -82,6 +82,38 @@ def test_html_cells_after_long_ones_stay_in_their_column():
     assert lines[-1] == " " * 84 + "g"
 
 
+def test_html_cells_over_several_columns_and_rows():
+    table = ("<table><tr><th rowspan=2>Year</th><th colspan=2>Sales</th><th>Note</th></tr><tr><td>north<td>south<td>n</tr>"
+             "<tr><td>2001<td>1<td>2<td>x</tr></table>")
+    assert page_text(table).split("\n") == ["Year  Sales         Note",
+                                            "      north  south  n",
+                                            "2001  1      2      x"]
+    assert page_text("<table><tr><td rowspan=0>a<td>b</tr><tr><td>c</tr><tr><td>d<td colspan=x>e</table>").split("\n") == [
+        "a  b", "   c", "   d  e"]
+
+
+def test_html_long_cells_are_wrapped_in_their_column():
+    long = "word " * 30
+    lines = page_text(f"<table><tr><td>{long}<td>side<tr><td>a<td>{long}</table>").split("\n")
+    assert lines[0].endswith("  side") and max(map(len, lines[:-1])) < 50
+    assert lines[-1] == "a".ljust(lines[0].index("side")) + long.strip()
+    assert sum(line.count("word") for line in lines) == 60
+
+
+def test_html_wide_spans_take_little_space():
+    page = "<table>" + "<tr><td rowspan=9999 colspan=1000>a<td colspan=1000>b" * 2000 + "</table>"
+    text = page_text(page)
+    assert text.count("a") == text.count("b") == 2000
+
+
+def test_html_visibility_options_and_dialogs():
+    assert page_text("<p style='visibility:hidden'>a<b style='visibility: visible'>b</b>c</p>d") == "b\n\nd"
+    assert page_text("<ul style='visibility:hidden'><li>a<li style='visibility:visible'>b</ul>") == "- b"
+    assert page_text("<div style='display:none'>a<b style='visibility:visible'>b</b></div>c") == "c"
+    assert page_text("<p>pick <select><option>x<option>y</select></p>").split() == ["pick", "x", "y"]
+    assert page_text("<dialog>a</dialog><dialog open>b</dialog>") == "b"
+
+
 def test_html_odd_pages(spark):
     pages = spark.createDataFrame([(1, None, "x"), (2, "", "x"), (3, "<div>" * 5000 + "deep", "x"), (4, "</p></li>a<td>b", None)],
                                   "page_id int, html string, text string")
