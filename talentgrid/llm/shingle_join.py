@@ -32,8 +32,10 @@ COMMON = 1 << 18
 COUNTED_TOGETHER = 1_000_000
 # Similar sets share at least one n-gram more among their first ones for every SPARE that a set has.
 SPARE = 25
-# Sets that are joined in one tree; larger groups are joined block by block.
+# Sets that are joined in one tree; larger groups are cut into blocks.
 BLOCK = 1024
+# Sets that stand for the linked ones of a large group when its blocks are first compared.
+REPRESENTATIVES = 8
 
 
 def _describe(docs: DataFrame, words: int) -> DataFrame:
@@ -156,14 +158,13 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return order[a[linked]], order[b[linked]]
 
 
-def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
-    """Rows (vertex, leader, i, j): sets that must be compared have such a row in common but for the vertex.
+def _groups(docs: DataFrame, described: DataFrame, words: int, percent: int) -> DataFrame:
+    """Rows (vertex, leader): any two similar sets have a leader in common.
 
     Sets with one of their first n-grams in common are grouped under the
     smallest set that has it. A set stays only if it shares as many n-grams as
     a similar one would make sure, and if another set of the group has a size
-    at which the two could be similar. Groups of more than BLOCK sets are cut into blocks, and
-    each pair (i, j) of blocks is a meeting of its own.
+    at which the two could be similar.
     """
     top = (described.filter("token IS NOT NULL").groupBy("token").agg(F.sum("times").alias("times"))
            .orderBy(F.desc("times"), "token").limit(COMMON).select("token").toPandas()["token"].to_numpy(np.int64))
@@ -202,16 +203,15 @@ def _meetings(docs: DataFrame, described: DataFrame, words: int, percent: int) -
              .withColumn("size", F.explode(F.array(F.col("size") - 1, F.col("size"), F.col("size") + 1)))
              .groupBy("leader", "size").agg(F.min("low").alias("low"), F.max("high").alias("high"))
              .filter("low = high").select("leader", "size"))
-    members = materialize_table(members.join(alone, ["leader", "size"], "left_anti"), "ngram_groups")
-    blocks = members.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("vertex"), F.col("blocks")).cast("int")
-    return (members.join(blocks, "leader").withColumn("own", own)
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-            .select("vertex", "leader", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
+    return materialize_table(members.join(alone, ["leader", "size"], "left_anti").select("vertex", "leader"),
+                             "ngram_groups")
 
 
 def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> DataFrame:
-    """Edges (a, b) between vertices; they connect the same sets as all links do."""
+    """Edges (a, b) between the sets of each meeting; they connect the same ones as all links do.
+
+    ``meetings`` has rows (vertex, leader, i, j); those that agree in all but the vertex are one meeting.
+    """
     meetings = materialize_table(meetings, "ngram_meetings")
     wanted = meetings.select("vertex").distinct()
     needed_bits = member_bits(wanted)
@@ -260,13 +260,75 @@ def _links(docs: DataFrame, meetings: DataFrame, words: int, percent: int) -> Da
             .mapInArrow(compare, "a long, b long"))
 
 
+def _blocks(groups: DataFrame, key: str = "vertex") -> DataFrame:
+    """``groups`` (vertex, leader) with a column ``block``: each has some BLOCK sets, those of one ``key`` together."""
+    blocks = groups.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+    return groups.join(blocks, "leader").withColumn("block", F.pmod(F.xxhash64(key), F.col("blocks")))
+
+
+def _still_apart(groups: DataFrame, roots: DataFrame) -> DataFrame:
+    """(vertex, leader, root) of the groups whose sets are not all connected yet."""
+    rooted = (groups.join(roots, "vertex", "left").withColumn("root", F.coalesce("root", "vertex"))
+              .select("vertex", "leader", "root"))
+    apart = (rooted.groupBy("leader").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+             .filter("low < high").select("leader"))
+    return materialize_table(rooted.join(apart, "leader", "left_semi"), "groups_apart")
+
+
+def _block_pairs(apart: DataFrame) -> DataFrame:
+    """Meetings (vertex, leader, i, j) of all blocks of a group but those whose sets are all connected already.
+
+    Connected sets that fill a block have blocks of their own; the others share some.
+    """
+    sizes = apart.groupBy("leader", "root").agg(F.count("*").alias("sets")).withColumn("fills", F.col("sets") >= BLOCK)
+    own = F.xxhash64("root", F.pmod(F.xxhash64("vertex"), F.ceil(F.col("sets") / BLOCK)))
+    columns = ["vertex", "leader", "root", "block"]
+    sized = apart.join(sizes, ["leader", "root"])
+    blocks = materialize_table(
+        sized.filter("fills").withColumn("block", own).select(*columns)
+        .unionByName(_blocks(sized.filter("NOT fills"), "root").select(*columns)), "group_blocks")
+    spans = blocks.groupBy("leader", "block").agg(F.min("root").alias("low"), F.max("root").alias("high"))
+    i, j = spans.alias("i"), spans.alias("j")
+    pairs = (i.join(j, F.expr("i.leader = j.leader AND i.block <= j.block"))
+             .filter("least(i.low, j.low) < greatest(i.high, j.high)")
+             .select("i.leader", F.col("i.block").alias("i"), F.col("j.block").alias("j")))
+    sides = pairs.withColumn("block", F.explode(F.array_distinct(F.array("i", "j"))))
+    return blocks.join(sides, ["leader", "block"]).select("vertex", "leader", "i", "j")
+
+
+def _connected(docs: DataFrame, groups: DataFrame, words: int, percent: int) -> DataFrame:
+    """(vertex, root) of all sets that have a link: the smallest set that links lead to.
+
+    Small groups are compared as a whole. A large one is cut into blocks that
+    are compared each by itself, then a few sets of each connected part stand
+    for it. That connects copies of one text, however many there are, by work
+    in proportion to them. Only parts that are still apart are then compared in full.
+    """
+    def within(blocks: DataFrame) -> DataFrame:
+        return blocks.select("vertex", "leader", F.col("block").alias("i"), F.col("block").alias("j"))
+
+    def extended(roots: DataFrame, meetings: DataFrame) -> DataFrame:
+        known = roots.select(F.col("vertex").alias("a"), F.col("root").alias("b"))
+        return connected_components(known.unionByName(_links(docs, meetings, words, percent)))
+
+    blocks = _blocks(groups)
+    roots = connected_components(_links(docs, within(blocks), words, percent))
+    apart = _still_apart(blocks.filter("blocks > 1").select("vertex", "leader"), roots)
+    if apart.isEmpty():
+        return roots
+    some = (apart.groupBy("leader", "root", F.pmod(F.xxhash64("vertex"), F.lit(REPRESENTATIVES)))
+            .agg(F.min("vertex").alias("vertex")).select("vertex", "leader"))
+    roots = extended(roots, within(_blocks(some)))
+    apart = _still_apart(apart.select("vertex", "leader"), roots)
+    return roots if apart.isEmpty() else extended(roots, _block_pairs(apart))
+
+
 def _members(docs: DataFrame, words: int, percent: int) -> DataFrame:
     """A row (doc_id, n, vertex, root) per document; near duplicates have the same root, those without words none."""
     docs = docs.selectExpr("CAST(doc_id AS long) AS doc_id", "text")
     described = materialize_table(_describe(docs, words), "ngram_sets")
     texts = docs.select("text")
-    edges = _links(texts, _meetings(texts, described, words, percent), words, percent)
-    roots = connected_components(edges)
+    roots = _connected(texts, _groups(texts, described, words, percent), words, percent)
     own = (described.filter("n IS NOT NULL").select("doc_id", "n", "vertex").join(roots, "vertex", "left")
            .withColumn("root", F.coalesce("root", "vertex")))
     return materialize_table(own, "ngram_roots")

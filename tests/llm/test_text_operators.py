@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from talentgrid.llm import shingle_join
 from talentgrid.llm.chat import chat_digests, format_chats, formatted_text, read_turns
 from talentgrid.llm.html_text import extract_text, page_text
 from talentgrid.llm.languages import identify_languages
@@ -262,6 +263,29 @@ def test_near_duplicates_match_brute_force(spark, nothing):
     assert near_duplicates(nothing).count() == 0
 
 
+@pytest.mark.parametrize("block", [2, 5])
+def test_large_groups_of_near_copies_match_brute_force(spark, monkeypatch, block):
+    """Groups of many blocks: copies of one text, and texts that drift apart step by step, so links form long chains."""
+    monkeypatch.setattr(shingle_join, "BLOCK", block)
+    monkeypatch.setattr(shingle_join, "REPRESENTATIVES", 2)
+    rng = random.Random(11)
+    copied, drifting = (sentence(rng, n=120).split() for _ in range(2))
+    texts = []
+    for i in range(40):
+        copy = list(copied)
+        copy[rng.randrange(120)] = f"new{i}"
+        drifting = list(drifting)
+        for _ in range(rng.choice([1, 1, 2, 5])):
+            drifting[rng.randrange(120)] = f"other{rng.random()}"
+        texts += [" ".join(copy), " ".join(drifting)]
+    rng.shuffle(texts)
+    rows = list(enumerate(texts))
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(4), 4, 85).collect()
+    want = brute_components(rows, 4, 85)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == want
+    assert len({root for _, root in want.values()}) > 2
+
+
 def test_one_of_each_group_stays(docs):
     kept = [r.doc_id for r in drop_near_duplicates(docs).collect()]
     assert 0 in kept and not {64, 65, 66} & set(kept) and kept.count(68) == 1 and {60, 61, 62, 67} <= set(kept)
