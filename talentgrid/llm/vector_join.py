@@ -23,18 +23,31 @@ from talentgrid.operators.checks import materialize_table
 AXES = 4
 # Vectors in a block, and in the smallest part of one that is compared as a whole.
 BLOCK, PART = 2048, 256
+# Neighbouring blocks that travel together: a task compares the blocks of two tiles.
+TILE = 8
 
 
-def _unit_rows(column: pa.Array) -> np.ndarray:
+def _table(column: pa.Array, size: int = 0) -> np.ndarray:
+    """Vectors as rows of equal length, that of the longest or ``size``, filled up with zeros."""
     rows = column.to_pylist()
-    table = np.zeros((len(rows), max(map(len, rows), default=0)))
+    table = np.zeros((len(rows), max(map(len, rows), default=0) if size == 0 else size), np.float32)
     for i, row in enumerate(rows):
         table[i, :len(row)] = row
-    # Scaled first, so that squares of very small or large numbers stay finite.
+    return table
+
+
+def _units(table: np.ndarray) -> np.ndarray:
+    """The rows in double precision, scaled to length 1."""
+    # Scaled by the largest number first, so that squares of very small or large ones stay finite.
+    table = table.astype(np.float64)
     table /= np.abs(table).max(axis=1, keepdims=True)
     return table / np.linalg.norm(table, axis=1, keepdims=True)
 
 
+def _unit_rows(column: pa.Array) -> np.ndarray:
+    return _units(_table(column))
+
+
 def principal_axes(vectors: DataFrame, size: int, axes: int) -> np.ndarray:
     """The ``axes`` directions (columns) along which the unit vectors spread most, over all rows."""
 
@@ -95,14 +108,12 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
         def block(rows: pa.Table) -> pa.RecordBatch:
             nonlocal number
             number += 1
-            unit = np.zeros((rows.num_rows, len(axes)))
-            found = _unit_rows(rows.column("embedding"))
-            unit[:, :found.shape[1]] = found
-            spot = unit @ axes
+            table = _table(rows.column("embedding"), len(axes))
+            spot = _units(table) @ axes
             return pa.RecordBatch.from_pydict({
                 "block": [number], "low": [spot.min(axis=0)], "high": [spot.max(axis=0)],
                 "vertices": [rows.column("vertex").to_pylist()], "copies": [rows.column("copies").to_pylist()],
-                "unit": pa.array([unit.tobytes()], pa.binary())})
+                "vectors": pa.array([table.tobytes()], pa.binary())})
 
         for batch in batches:
             waiting.append(batch)
@@ -117,7 +128,7 @@ def _blocks(vectors: DataFrame, axes: np.ndarray, reach: float) -> DataFrame:
     return (vectors.select("vertex", "copies", "embedding").mapInArrow(place, schema)
             .repartitionByRange(*cells).sortWithinPartitions(*cells)
             .mapInArrow(cut, "block long, low array<double>, high array<double>, vertices array<long>, "
-                             "copies array<long>, unit binary"))
+                             "copies array<long>, vectors binary"))
 
 
 def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
@@ -135,41 +146,74 @@ def _near_blocks(blocks: DataFrame, reach: float) -> DataFrame:
             .select(F.col("x.block").alias("a"), F.col("y.block").alias("b")).distinct())
 
 
+class _Block:
+    """A block as a task compares it."""
+
+    def __init__(self, vertices: list[int], copies: list[int], vectors: bytes, axes: np.ndarray):
+        self.vertices, self.copies = np.array(vertices), np.array(copies)
+        self.unit = _units(np.frombuffer(vectors, np.float32).reshape(-1, len(axes)))
+        self.spot = self.unit @ axes
+
+
+def _linked(own: _Block, other: _Block, reach: float, cosine: float) -> pa.RecordBatch | None:
+    """Rows (vertex, links, root) of the vectors with a link between the two blocks, or within one."""
+    same = own is other
+    vertex, copies = own.vertices, own.copies
+    if not same:
+        vertex, copies = np.concatenate([vertex, other.vertices]), np.concatenate([copies, other.copies])
+    shift = 0 if same else len(own.vertices)
+    links, found = np.zeros(len(vertex), np.int64), []
+    for i, j in near_intervals(own.spot, other.spot, reach, same):
+        near_x, near_y = np.nonzero(own.unit[i] @ other.unit[j].T >= cosine)
+        near_x, near_y = near_x + i.start, near_y + j.start + shift
+        if same:
+            near_x, near_y = near_x[near_x < near_y], near_y[near_x < near_y]
+        if not len(near_x):
+            continue
+        links += np.bincount(near_x, copies[near_y], len(vertex)).astype(np.int64)
+        links += np.bincount(near_y, copies[near_x], len(vertex)).astype(np.int64)
+        root = smallest_linked(vertex, near_x, near_y)
+        found.append(np.flatnonzero(root != np.arange(len(vertex))))
+        found.append(root[found[-1]])
+    if not found:
+        return None
+    root = smallest_linked(vertex, np.concatenate(found[::2]), np.concatenate(found[1::2]))
+    return pa.RecordBatch.from_arrays([pa.array(c[links > 0]) for c in (vertex, links, vertex[root])],
+                                      ["vertex", "links", "root"])
+
+
 def _links(blocks: DataFrame, pairs: DataFrame, axes: np.ndarray, reach: float, cosine: float) -> DataFrame:
-    """Rows (vertex, links, root): links found in one pair of blocks, and a smaller vertex that they lead to."""
+    """Rows (vertex, links, root): links found in one pair of blocks, and a smaller vertex that they lead to.
+
+    Blocks travel in tiles of neighbours, so each is sent once for every tile
+    near its own and not for every block. A task holds the blocks of two tiles at most.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tiles, held = None, {}
+
+        def links() -> Iterator[pa.RecordBatch]:
+            for a in held:
+                for b in held:
+                    if a <= b and (a // TILE, b // TILE) == tiles:
+                        rows = _linked(held[a], held[b], reach, cosine)
+                        if rows is not None:
+                            yield rows
+
         for batch in batches:
             for row in range(batch.num_rows):
-                own, other = ({c: batch.column(f"{side}_{c}")[row].as_py() for c in ("block", "vertices", "copies", "unit")}
-                              for side in ("a", "b"))
-                same = own["block"] == other["block"]
-                x, y = (np.frombuffer(o["unit"]).reshape(-1, len(axes)) for o in (own, other))
-                vertex = np.array(own["vertices"] + ([] if same else other["vertices"]))
-                copies = np.array(own["copies"] + ([] if same else other["copies"]))
-                shift = 0 if same else len(x)
-                links, found = np.zeros(len(vertex), np.int64), []
-                for i, j in near_intervals(x @ axes, y @ axes, reach, same):
-                    near_x, near_y = np.nonzero(x[i] @ y[j].T >= cosine)
-                    near_x, near_y = near_x + i.start, near_y + j.start + shift
-                    if same:
-                        near_x, near_y = near_x[near_x < near_y], near_y[near_x < near_y]
-                    links += np.bincount(near_x, copies[near_y], len(vertex)).astype(np.int64)
-                    links += np.bincount(near_y, copies[near_x], len(vertex)).astype(np.int64)
-                    root = smallest_linked(vertex, near_x, near_y)
-                    found.append(np.flatnonzero(root != np.arange(len(vertex))))
-                    found.append(root[found[-1]])
-                if links.any():
-                    root = smallest_linked(vertex, np.concatenate(found[::2]), np.concatenate(found[1::2]))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(c[links > 0]) for c in (vertex, links, vertex[root])], ["vertex", "links", "root"])
-
-    def side(name: str) -> DataFrame:
-        return blocks.select(*(F.col(c).alias(f"{name}_{c}") for c in ("block", "vertices", "copies", "unit")))
-
-    both = (pairs.join(side("a"), F.col("a") == F.col("a_block")).join(side("b"), F.col("b") == F.col("b_block"))
-            .drop("a", "b"))
-    return both.mapInArrow(compare, "vertex long, links long, root long")
+                tile_a, tile_b, block, *content = (c[row].as_py() for c in batch.columns)
+                if (tile_a, tile_b) != tiles:
+                    yield from links()
+                    tiles, held = (tile_a, tile_b), {}
+                held[block] = _Block(*content, axes)
+        yield from links()
+
+    tiles = [F.expr(f"{side} div {TILE}").alias(f"tile_{side}") for side in ("a", "b")]
+    needed = pairs.select(*tiles, F.explode(F.array("a", "b")).alias("block")).distinct()
+    return (needed.join(blocks, "block").select("tile_a", "tile_b", "block", "vertices", "copies", "vectors")
+            .repartition("tile_a", "tile_b").sortWithinPartitions("tile_a", "tile_b")
+            .mapInArrow(compare, "vertex long, links long, root long"))
 
 
 def near_vectors(vectors: DataFrame, cosine: float = 0.9, axes: int = AXES) -> DataFrame:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from talentgrid.llm import shingle_join
+from talentgrid.llm import shingle_join, vector_join
 from talentgrid.llm.chat import chat_digests, format_chats, formatted_text, read_turns
 from talentgrid.llm.html_text import extract_text, page_text
 from talentgrid.llm.languages import identify_languages
@@ -324,7 +324,10 @@ def test_repeated_words_and_lines(spark):
     assert (row.n_repeat_words, row.n_dup_lines, row.n_symbols) == (9, 0, 2)
 
 
-def test_vector_links_match_brute_force(spark):
+@pytest.mark.parametrize(("block", "tile"), [(vector_join.BLOCK, vector_join.TILE), (8, 2)])
+def test_vector_links_match_brute_force(spark, monkeypatch, block, tile):
+    monkeypatch.setattr(vector_join, "BLOCK", block)
+    monkeypatch.setattr(vector_join, "TILE", tile)
     rng = np.random.default_rng(4)
     base = rng.normal(size=(6, 16))
     rows = [(i, [float(np.float32(x)) for x in base[i % 6] + rng.normal(size=16) * rng.choice([0.1, 0.4])]) for i in range(150)]
