@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from talentgrid.session import few_listing_tasks
 from talentgrid.sources.tables import SCHEMAS
 
 SESSION_LOG_SCHEMA = SCHEMAS["session_events"]
@@ -20,14 +21,15 @@ def read_session_logs(spark: SparkSession, path: str) -> DataFrame:
     quoted error text may span lines); comment lines and each file's header
     row are skipped. Empty comment fields read as NULL.
     """
-    return (
-        spark.read.schema(SESSION_LOG_SCHEMA)
-        .option("header", True)
-        .option("comment", "#")
-        .option("recursiveFileLookup", True)
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
-    )
+    with few_listing_tasks(spark):
+        return (
+            spark.read.schema(SESSION_LOG_SCHEMA)
+            .option("header", True)
+            .option("comment", "#")
+            .option("recursiveFileLookup", True)
+            .option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False)
+            .option("ignoreTrailingWhiteSpace", False)
+            .option("mode", "FAILFAST")
+            .csv(path)
+        )
