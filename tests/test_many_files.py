@@ -38,3 +38,13 @@ def test_files_are_listed_in_few_tasks(spark, tmp_path):
     rows, tasks = most_tasks(spark, "ingest", lambda: ingest.ingest_files(spark, str(tmp_path), target, manifest))
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
     assert sorted(r.n for r in rows.collect()) == list(range(n))
+
+
+def test_publishing_lists_no_folders(spark, tmp_path):
+    n = 5 * spark.sparkContext.defaultParallelism + 40
+    df = spark.range(n).select(F.concat(F.lit("College "), "id").alias("name"), "id")
+    df.write.parquet(str(tmp_path / "source.parquet"))
+    place, tasks = most_tasks(spark, "publish", lambda: Inputs(spark, str(tmp_path)).published_by_key(
+        "colleges", ("source",), lambda: df, "name"))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
+    assert [r.id for r in read_published(spark, place, "name", "College 3").collect()] == [3]
