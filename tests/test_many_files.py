@@ -40,6 +40,16 @@ def test_files_are_listed_in_few_tasks(spark, tmp_path):
     assert sorted(r.n for r in rows.collect()) == list(range(n))
 
 
+def test_a_look_up_lists_one_folder(spark, tmp_path):
+    n = 5 * spark.sparkContext.defaultParallelism + 40
+    df = spark.range(n).select(F.concat(F.lit("College "), "id").alias("name"), "id")
+    write_partitioned(df, str(tmp_path / "ds"), "name")
+    for name, want in (("College 7", [7]), ("no such name", []), (None, [])):
+        rows, tasks = most_tasks(spark, f"look-up {name}", lambda name=name: read_partition(
+            spark, str(tmp_path / "ds"), df.schema, "name", name))
+        assert tasks <= 4 * spark.sparkContext.defaultParallelism and [r.id for r in rows.collect()] == want
+
+
 def test_publishing_lists_no_folders(spark, tmp_path):
     n = 5 * spark.sparkContext.defaultParallelism + 40
     df = spark.range(n).select(F.concat(F.lit("College "), "id").alias("name"), "id")
