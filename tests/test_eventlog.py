@@ -69,3 +69,12 @@ def test_concurrent_sessions_match_brute_force_across_blocks(spark):
     want = {b * 1000: sum(1 for _, s, e in sessions if s <= b * 1000 + 999 and e >= b * 1000)
             for b in range(lo, hi + 1)}
     assert got == want
+
+
+def test_distinct_rows_are_sorted_out_after_the_exchange(spark):
+    rows = [(1, 1, 0, "A", 5, 1, None)] * 3 + [(1, 1, 0, "PLAYBACK_DONE", 9, 2, "x"), (2, 1, 0, "A", 7, 1, None)]
+    events = spark.createDataFrame(rows, EVENTS)
+    summary = eventlog.session_summary(events)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert plan.rindex("HashAggregate") < plan.rindex("Exchange")  # the scan is at the end
+    assert {(r.session_id, r.n_events, r.duration_ms, r.completed) for r in summary.collect()} == {(1, 2, 4, True), (2, 1, 0, False)}
