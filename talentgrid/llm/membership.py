@@ -11,13 +11,16 @@ MOST_WORDS = 1 << 21
 
 
 def member_bits(numbers: DataFrame) -> np.ndarray:
-    """The bitmap of the numbers in the only column of ``numbers``, with a 64-bit word for each while there is room."""
+    """The bitmap of the numbers in the only column of ``numbers``, with a 64-bit word for each while there is room.
+
+    They come as Arrow columns whatever the session's settings: a Python object for each row would take many times the bitmap.
+    """
     number = numbers.columns[0]
     size = 1 << min(numbers.count(), MOST_WORDS - 1).bit_length()
     found = (numbers.groupBy(F.expr(f"({number} >> 6) & {size - 1}").cast("long").alias("word"))
-             .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST({number} & 63 AS int))")).alias("bits")).toPandas())
+             .agg(F.bit_or(F.expr(f"shiftleft(1L, CAST({number} & 63 AS int))")).alias("bits")).toArrow())
     words = np.zeros(size, np.int64)
-    words[found["word"].to_numpy(np.int64)] = found["bits"].to_numpy(np.int64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy()
     return words.view(np.uint64)
 
 
