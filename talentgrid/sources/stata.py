@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from talentgrid.sources.ingest import list_files
 
 LABEL_SCHEMA = "variable string, code int, label string"
-_CHUNK_ROWS = 100_000
+_CHUNK_ROWS = 20_000
 
 
 def _open(uri: str):
