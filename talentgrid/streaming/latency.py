@@ -20,9 +20,19 @@ from talentgrid.plans.eventlog import event_sides
 STEP = ["session_id", "input_line_number", "kind"]
 
 
+def _by_step(rows: DataFrame) -> DataFrame:
+    """``rows`` with those of a step brought together, before they are summed up.
+
+    A step has few rows, so a task that reads a large file would hold nearly
+    all of its steps in memory. With the number of partitions given, they are
+    not merged, which keeps each task's share small.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *STEP)
+
+
 def step_bounds(events: DataFrame) -> DataFrame:
     """Smallest START and largest END timestamp of every step in ``events``; NULL where there is none."""
-    return event_sides(events).groupBy(*STEP).agg(
+    return _by_step(event_sides(events).select(*STEP, "side", "timestamp")).groupBy(*STEP).agg(
         F.min(F.when(F.col("side") == "START", F.col("timestamp"))).alias("start_ms"),
         F.max(F.when(F.col("side") == "END", F.col("timestamp"))).alias("end_ms"))
 
@@ -43,7 +53,7 @@ def current_latency_stats(spark: SparkSession, out: str) -> DataFrame:
     """Per-kind n, mean_ms and max_ms of the steps that have started and ended so far."""
     duration = F.max("end_ms") - F.min("start_ms")
     return (
-        spark.read.parquet(out).groupBy(*STEP).agg(duration.alias("duration_ms"))
+        _by_step(spark.read.parquet(out)).groupBy(*STEP).agg(duration.alias("duration_ms"))
         .filter(F.col("duration_ms").isNotNull())
         .groupBy("kind")
         .agg(F.count("*").alias("n"), F.avg("duration_ms").alias("mean_ms"),

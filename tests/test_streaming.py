@@ -55,3 +55,12 @@ def test_stream_matches_batch_after_restart(spark):
         spark.createDataFrame(rows, SESSION_LOG_SCHEMA)))
     want = {r.kind: (r.n, round(r.mean_ms, 9), r.max_ms) for r in batch.collect()}
     assert got == want
+
+
+def test_events_of_a_step_meet_before_they_are_summed_up(spark, tmp_path):
+    step_bounds(spark.createDataFrame(_events(), SESSION_LOG_SCHEMA)).write.parquet(str(tmp_path / "steps"))
+    for df in (step_bounds(spark.createDataFrame(_events(), SESSION_LOG_SCHEMA)),
+               current_latency_stats(spark, str(tmp_path / "steps"))):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        read = plan[plan.rindex("Exchange hashpartitioning(session_id"):]
+        assert "Aggregate" not in read, plan
