@@ -85,7 +85,7 @@ def test_refresh_publishes_and_replaces_everything(spark, small_root, tmp_path):
 
 def test_lookups_read_what_an_earlier_run_published(spark, small_root, monkeypatch):
     want = rows(demand.zone_trend_for_label(spark, small_root))
-    monkeypatch.setattr("talentgrid.jobs.context.publish", None)
+    monkeypatch.setattr("talentgrid.jobs.context.replace", None)
     assert want and rows(demand.zone_trend_for_label(spark, small_root)) == want
 
 
