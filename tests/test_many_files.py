@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 
 from talentgrid.jobs.context import Inputs
 from talentgrid.sinks.versions import read_published
-from talentgrid.sinks.writers import read_partition, write_partitioned
+from talentgrid.sinks.writers import read_partition, write_key_folders, write_partitioned
 from talentgrid.sources import ingest
 
 
@@ -58,3 +58,16 @@ def test_publishing_lists_no_folders(spark, tmp_path):
         "colleges", ("source",), lambda: df, "name"))
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
     assert [r.id for r in read_published(spark, place, "name", "College 3").collect()] == [3]
+
+
+def test_folders_are_made_in_more_tasks_than_cores(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    df = spark.range(8 * cores).select(F.concat(F.lit("College "), "id").alias("name"), "id")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(4 * cores))
+    try:
+        _, tasks = most_tasks(spark, "folders", lambda: write_key_folders(df, str(tmp_path / "ds"), "name"))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert tasks == 4 * cores
+    assert len(list((tmp_path / "ds").glob("part_key=*/*.parquet"))) == 8 * cores
